@@ -1,0 +1,17 @@
+"""Removal of repeated deliveries."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def drop_copies(df: DataFrame, id_cols: Sequence[str]) -> DataFrame:
+    """Keep one row per value of ``id_cols``.
+
+    Used where rows sharing the id are exact copies, so which copy survives
+    does not matter. Spark plans this as a hash aggregate with a map-side
+    partial step, so copies inside one task never reach the shuffle.
+    """
+    return df.dropDuplicates(list(id_cols))
