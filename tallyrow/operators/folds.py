@@ -74,9 +74,9 @@ def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "re
     settled = req.where(F.col("kick").isNull() | above).select(
         "request_id", "board_id", F.col("kick").isNotNull().alias("placed"), F.col("kick").cast("int")
     )
-    pending = req.where(F.col("kick").isNotNull() & ~above).select(
-        "request_id", "board_id", *order, "cells", "anchor_row", "anchor_col", "col_bits"
-    )
+    cols = ["request_id", "board_id", *[c for c in order if c not in ("request_id", "board_id")],
+            "cells", "anchor_row", "anchor_col", "col_bits"]
+    pending = req.where(F.col("kick").isNotNull() & ~above).select(*cols)
     folded = (
         pending.repartition("board_id")
         .sortWithinPartitions("board_id", *order)

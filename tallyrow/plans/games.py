@@ -62,14 +62,34 @@ def game_log(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WI
     return cluster_blocks(events(spark, root), [PLAYER], ORDER, block_width, drop_copies=True)
 
 
-def sessions(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Distinct events with ``session_no`` and ``is_live``."""
+def sessions_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Distinct events of a raw event DataFrame with ``session_no`` and ``is_live``."""
+    log = cluster_blocks(raw, [PLAYER], ORDER, block_width, drop_copies=True)
     return split_sessions_op(
-        game_log(spark, root, block_width), [PLAYER], ORDER,
-        reset=is_kind(RESTART), terminal=is_kind(TOP_OUT), block_width=block_width,
+        log, [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT), block_width=block_width,
     )
 
 
+def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Live events of a raw event DataFrame, scored per game (see ``scored_events``)."""
+    live = sessions_of(raw, block_width).where(F.col("is_live"))
+    return tiered_accrual_op(
+        live, [PLAYER], ORDER, session_units(), segment=["session_no"],
+        with_score=with_score, block_width=block_width,
+    )
+
+
+def summaries_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """One row per game of a raw event DataFrame (see ``session_summary``)."""
+    s = scored_of(raw, with_score=False, block_width=block_width)
+    return session_summary_op(s, [PLAYER], is_kind(TOP_OUT))
+
+
+def sessions(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Distinct events with ``session_no`` and ``is_live``."""
+    return sessions_of(events(spark, root), block_width)
+
+
 def session_units() -> Column:
     """Units of a live event: cleared lines, null as 0, and 0 on a restart."""
     return F.when(is_kind(RESTART), F.lit(0)).otherwise(F.coalesce(F.col("lines_cleared"), F.lit(0)))
@@ -82,11 +102,7 @@ def scored_events(spark: SparkSession, root: str, with_score: bool = True,
     Live rows are a prefix of each game, so dropping the others before the
     scan leaves every running total unchanged.
     """
-    live = sessions(spark, root, block_width).where(F.col("is_live"))
-    return tiered_accrual_op(
-        live, [PLAYER], ORDER, session_units(), segment=["session_no"],
-        with_score=with_score, block_width=block_width,
-    )
+    return scored_of(events(spark, root), with_score, block_width)
 
 
 def game_summaries(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:

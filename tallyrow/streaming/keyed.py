@@ -1,0 +1,79 @@
+"""Per-key stateful stream processing in counter order, whatever the arrival order.
+
+Rows of a key carry a counter (``line_no``, ``attempt_no``) that runs 1, 2,
+3, ... within the key. The state per key holds the next counter expected,
+the rows that arrived ahead of it, and whether the key is closed (stopped or
+accepted). Rows are released strictly in counter order, so a decision is
+taken only when every earlier row is known. A replayed row (a counter
+already passed or buffered) is ignored, and a closed key drops all further
+input. Spark's state store checkpoints all of this, so a restart neither
+loses nor repeats output.
+
+Per key, state holds the closed flag plus the rows that are out of order,
+so it stays small when arrivals are roughly in order.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+STATE_SCHEMA = "next_no long, closed boolean, count long, pending string"
+
+
+def _load(state: GroupState, first: int) -> tuple[int, bool, int, dict[int, dict]]:
+    if state.exists:
+        next_no, closed, count, pending = state.get
+        return next_no, closed, count, {int(k): v for k, v in json.loads(pending).items()}
+    return first, False, 0, {}
+
+
+def ordered_release(
+    step: Callable[[tuple, dict, int], tuple[dict | None, bool]],
+    order: str,
+    out_columns: list[str],
+    first: int = 1,
+):
+    """Build an ``applyInPandasWithState`` function releasing rows in counter order.
+
+    ``step(key, row, count)`` gets each released row (``count`` = rows
+    released so far for the key, this one included) and returns an output
+    row or None, and whether the key closes now.
+    """
+    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        next_no, closed, count, pending = _load(state, first)
+        out: list[dict] = []
+        if not closed:
+            for pdf in batches:
+                for row in pdf.to_dict("records"):
+                    n = int(row[order])
+                    if n >= next_no and n not in pending:
+                        pending[n] = {k: (None if pd.isna(v) else (v.isoformat() if hasattr(v, "isoformat") else v))
+                                      for k, v in row.items()}
+            while not closed and next_no in pending:
+                row = pending.pop(next_no)
+                count += 1
+                emitted, closed = step(key, row, count)
+                if emitted is not None:
+                    out.append(emitted)
+                next_no += 1
+            if closed:
+                pending = {}
+        else:
+            for _ in batches:
+                pass
+        state.update((next_no, closed, count, json.dumps({str(k): v for k, v in pending.items()})))
+        if out:
+            yield pd.DataFrame(out, columns=out_columns)
+
+    return fold
+
+
+def apply_ordered(sdf: DataFrame, key: str, fold, output_schema: str) -> DataFrame:
+    return sdf.groupBy(key).applyInPandasWithState(
+        fold, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )

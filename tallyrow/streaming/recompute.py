@@ -1,0 +1,65 @@
+"""Streams kept exact under late, repeated and out-of-order arrivals by recomputing touched keys.
+
+Each micro-batch is first stored as it came (``raw/batch=<id>``, one
+folder per bucket of the key), so a replayed batch rewrites its own folder.
+The result table is partitioned by the same buckets; the buckets a batch
+touches are recomputed from their stored history with the batch operators
+and overwritten, the others are left alone. The final table therefore
+always equals the batch job over everything received, whatever the
+arrival order, and a restart from the checkpoint repeats at most one batch,
+idempotently.
+
+The cost per batch grows with the history of the touched buckets, which
+trades latency for exactness when rows may arrive days late.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyrow.streaming.runner import run_available
+
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def run_recompute(
+    spark: SparkSession,
+    stream: DataFrame,
+    key: str,
+    build: Callable[[DataFrame], DataFrame],
+    base: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Run ``stream`` to the end of its input, keeping ``build(history)`` per bucket in a table.
+
+    ``build`` maps raw rows of some keys to result rows carrying ``key``.
+    Returns the result table without the bucket column.
+    """
+    raw, out = f"{base}/raw", f"{base}/result"
+    schema = stream.schema
+
+    def per_batch(df: DataFrame, batch_id: int) -> None:
+        tagged = df.withColumn(BUCKET, bucket_of(key, buckets))
+        tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{raw}/batch={batch_id}")
+        # At most ``buckets`` values, so collecting them is bounded.
+        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        history = (
+            spark.read.option("basePath", raw).parquet(raw)
+            .where(F.col(BUCKET).isin(touched)).select(*schema.fieldNames())
+        )
+        result = build(history).withColumn(BUCKET, bucket_of(key, buckets))
+        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(out))
+
+    run_available(stream.writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
+    return spark.read.parquet(out).drop(BUCKET)
