@@ -1,9 +1,11 @@
 """Streaming password setup: one row per account when its first accepted attempt is known.
 
 The policy verdict is computed in Spark before the stateful step; attempts
-are then released per account in ``attempt_no`` order (``streaming.keyed``),
-so the emitted count and attempt are final when emitted, each account is
-emitted at most once, and replayed attempts are ignored.
+are then released per account in ``attempt_no`` order (``streaming.keyed``).
+Attempt counters may skip numbers, so each micro-batch is released in
+counter order at its end: the result is exact whenever an account's
+attempts do not arrive out of counter order across micro-batches. Each
+account is emitted at most once, and replayed attempts are ignored.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrow.functions.policy import is_valid
+from tallyrow.plans.attempts import _OUTCOMES_SQL
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
 from tallyrow.streaming.keyed import apply_ordered, ordered_release
@@ -38,7 +41,7 @@ def accepted_accounts(sdf: DataFrame) -> DataFrame:
     rows = sdf.where(F.col("account_id").isNotNull()).select(
         "account_id", "attempt_no", "attempt_id", "submitted_at", is_valid(F.col("candidate")).alias("ok")
     )
-    return apply_ordered(rows, "account_id", ordered_release(_step, "attempt_no", COLUMNS), OUT)
+    return apply_ordered(rows, "account_id", ordered_release(_step, "attempt_no", COLUMNS, contiguous=False), OUT)
 
 
 def password_setup_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -54,3 +57,13 @@ def first_accepted_stream(spark: SparkSession, root: str, base: str | None = Non
     base = base or run_folder(spark, "first_accepted_stream")
     acc = password_setup_stream(spark, root, base)
     return acc.select("account_id", "attempts", F.col("accepted_attempt_no").alias("accepted_order"))
+
+
+# DuckDB statements of the final tables, for the tests.
+FIRST_ACCEPTED_STREAM_SQL = f"""
+SELECT account_id, attempts, accepted_order FROM ({_OUTCOMES_SQL}) WHERE accepted_order IS NOT NULL
+"""
+PASSWORD_SETUP_STREAM_SQL = f"""
+SELECT account_id, attempts, accepted_attempt_id, accepted_order AS accepted_attempt_no, accepted_at
+FROM ({_OUTCOMES_SQL}) WHERE accepted_order IS NOT NULL
+"""

@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.plans.boards import CELL, snapshot
+from tallyrow.plans.boards import BOARD_SNAPSHOT_MERGE_SQL, CELL, snapshot
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
 from tallyrow.streaming.recompute import BUCKET, DEFAULT_BUCKETS, bucket_of
@@ -61,3 +61,7 @@ def writes_stream_merge(spark: SparkSession, root: str, base: str | None = None,
 
     run_available(read_stream(spark, root, "cell_writes").writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
     return spark.read.parquet(table).select(*CELL, "color")
+
+
+# DuckDB statement of the final table, for the tests.
+WRITES_STREAM_MERGE_SQL = BOARD_SNAPSHOT_MERGE_SQL

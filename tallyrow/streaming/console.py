@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.plans.console import STOP_COMMAND
+from tallyrow.plans.console import ECHO_CONSOLE_BATCH_SQL, ECHO_PREFIX, STOP_COMMAND
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
 from tallyrow.streaming.keyed import apply_ordered, ordered_release
@@ -45,3 +45,11 @@ def take_until_stream(spark: SparkSession, root: str, base: str | None = None) -
     base = base or run_folder(spark, "take_until_stream")
     lines = echo_console_stream(spark, root, base)
     return lines.select("line_id", "session_id", "line_no", "text")
+
+
+# DuckDB statements of the final tables, for the tests.
+TAKE_UNTIL_STREAM_SQL = ECHO_CONSOLE_BATCH_SQL.replace(
+    "SELECT l.session_id, l.line_no, l.line_id, '" + ECHO_PREFIX + "' || l.text AS echo",
+    "SELECT l.line_id, l.session_id, l.line_no, l.text")
+ECHO_CONSOLE_STREAM_SQL = ECHO_CONSOLE_BATCH_SQL.replace(
+    "'" + ECHO_PREFIX + "' || l.text AS echo", "l.text")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrow.plans.games import PLAYER, scored_of, summaries_of
+from tallyrow.plans.games import PLAYER, SESSION_SCORED_EVENTS_SQL, SESSION_SUMMARY_SQL, scored_of, summaries_of
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
 from tallyrow.streaming.recompute import run_recompute
@@ -37,3 +37,11 @@ def session_summary_stream(spark: SparkSession, root: str, base: str | None = No
     """Per-game summaries upserted into a table as events arrive."""
     base = base or run_folder(spark, "session_summary_stream")
     return run_recompute(spark, read_stream(spark, root, "play_events"), PLAYER, summaries_of, base)
+
+
+# DuckDB statements of the final tables, for the tests.
+GAME_SCORING_STREAM_SQL = SESSION_SCORED_EVENTS_SQL
+ACCRUAL_STREAM_SQL = f"""
+SELECT player_id, seq, event_id, session_no, points, total_units, score, tier FROM ({SESSION_SCORED_EVENTS_SQL})
+"""
+SESSION_SUMMARY_STREAM_SQL = SESSION_SUMMARY_SQL

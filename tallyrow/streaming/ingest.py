@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrow.functions.policy import FLAGS
+from tallyrow.plans.attempts import VALIDATE_TEXT_SQL, VIOLATION_SUMMARY_SQL
 from tallyrow.operators.text import validate_text
 from tallyrow.operators.text import violation_summary
 from tallyrow.session import run_folder
@@ -72,3 +73,15 @@ def violation_summary_stream(spark: SparkSession, root: str, base: str | None =
 
     run_available(counts.writeStream.outputMode("complete").foreachBatch(store), f"{base}/checkpoint")
     return read_batches(spark, table, counts.schema)
+
+
+# DuckDB statements of the final tables, for the tests.
+
+VALIDATE_TEXT_STREAM_SQL = VALIDATE_TEXT_SQL
+VIOLATION_SUMMARY_STREAM_SQL = VIOLATION_SUMMARY_SQL
+CREDENTIAL_INGEST_SQL = f"""
+SELECT attempt_id, account_id, attempt_no, submitted_at, channel, is_valid, null_value, too_short, no_lower,
+  no_upper, no_digit, no_special, bad_char
+FROM ({VALIDATE_TEXT_SQL.replace("SELECT attempt_id,", "SELECT attempt_id, account_id, attempt_no, submitted_at, channel,")
+       .replace("FROM pass_attempts", "FROM (SELECT DISTINCT * FROM pass_attempts)")})
+"""

@@ -1,12 +1,12 @@
 """Per-key stateful stream processing in counter order, whatever the arrival order.
 
-Rows of a key carry a counter (``line_no``, ``attempt_no``) that runs 1, 2,
-3, ... within the key. The state per key holds the next counter expected,
-the rows that arrived ahead of it, and whether the key is closed (stopped or
-accepted). Rows are released strictly in counter order, so a decision is
-taken only when every earlier row is known. A replayed row (a counter
-already passed or buffered) is ignored, and a closed key drops all further
-input. Spark's state store checkpoints all of this, so a restart neither
+Rows of a key carry a counter (``line_no``, ``attempt_no``) that orders
+them within the key. The state per key holds the next counter expected, the
+rows that arrived ahead of it, and whether the key is closed (stopped or
+accepted). Rows are released in counter order; when the counter is known to
+run 1, 2, 3, ... a decision waits until every earlier row is known. A
+replayed row (a counter already passed or buffered) is ignored, and a
+closed key drops all further input. Spark's state store checkpoints all of this, so a restart neither
 loses nor repeats output.
 
 Per key, state holds the closed flag plus the rows that are out of order,
@@ -37,12 +37,19 @@ def ordered_release(
     order: str,
     out_columns: list[str],
     first: int = 1,
+    contiguous: bool = True,
 ):
     """Build an ``applyInPandasWithState`` function releasing rows in counter order.
 
     ``step(key, row, count)`` gets each released row (``count`` = rows
     released so far for the key, this one included) and returns an output
     row or None, and whether the key closes now.
+
+    With ``contiguous`` the counter is known to run 1, 2, 3, ... and a row
+    waits until all earlier ones arrived. Without it (counters with gaps),
+    each micro-batch's rows are released in counter order at the end of the
+    batch, and a row arriving after a later counter was released is ignored
+    as late.
     """
     def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         next_no, closed, count, pending = _load(state, first)
@@ -54,13 +61,14 @@ def ordered_release(
                     if n >= next_no and n not in pending:
                         pending[n] = {k: (None if pd.isna(v) else (v.isoformat() if hasattr(v, "isoformat") else v))
                                       for k, v in row.items()}
-            while not closed and next_no in pending:
-                row = pending.pop(next_no)
+            while not closed and pending and (next_no in pending or not contiguous):
+                n = next_no if contiguous else min(pending)
+                row = pending.pop(n)
                 count += 1
                 emitted, closed = step(key, row, count)
                 if emitted is not None:
                     out.append(emitted)
-                next_no += 1
+                next_no = n + 1
             if closed:
                 pending = {}
         else:

@@ -1,4 +1,4 @@
-"""Each job with a ``<NAME>_SQL`` constant equals that SQL run in DuckDB.
+"""Each job (batch or stream) with a ``<NAME>_SQL`` constant equals that SQL run in DuckDB.
 
 Runs on the sf0.01 tables and on the small table copy with nulls,
 repeated rows and repeated keys.
@@ -12,17 +12,20 @@ import pkgutil
 import pytest
 
 import tallyrow.plans
+import tallyrow.streaming
 from tests.oracle import assert_same, duck
 
 
 def _pairs():
     out = []
-    for m in pkgutil.iter_modules(tallyrow.plans.__path__):
-        mod = importlib.import_module(f"tallyrow.plans.{m.name}")
+    mods = [(f"tallyrow.plans.{m.name}", m.name) for m in pkgutil.iter_modules(tallyrow.plans.__path__)]
+    mods += [(f"tallyrow.streaming.{m.name}", f"streaming.{m.name}") for m in pkgutil.iter_modules(tallyrow.streaming.__path__)]
+    for full, short in mods:
+        mod = importlib.import_module(full)
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             sql = getattr(mod, f"{name.upper()}_SQL", None)
             if sql is not None and fn.__module__ == mod.__name__:
-                out.append(pytest.param(fn, sql, id=f"{m.name}.{name}"))
+                out.append(pytest.param(fn, sql, id=f"{short}.{name}"))
     return out
 
 
