@@ -23,6 +23,12 @@ def _flag(pred: Column) -> Column:
     return F.coalesce(pred, F.lit(False)).cast("long")
 
 
+def checked_units(units: Column) -> Column:
+    """Units as BIGINT, null as 0; a negative value raises an error."""
+    u = F.coalesce(units.cast("long"), F.lit(0))
+    return F.when(u < 0, F.raise_error(F.lit("negative units"))).otherwise(u).cast("long")
+
+
 def first_marker(df: DataFrame, keys: Sequence[str], order: str, marker: Column, name: str = "marker_order") -> DataFrame:
     """Per key, the order value of the first row matching ``marker`` (or null).
 
@@ -83,6 +89,7 @@ def split_sessions(
     reset: Column,
     terminal: Column,
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    session_sums: dict[str, Column] | None = None,
 ) -> DataFrame:
     """Add ``session_no`` and ``is_live``.
 
@@ -90,10 +97,15 @@ def split_sessions(
     any reset are session 0 and a reset row opens its session. A row is live
     unless an earlier row of its session matched ``terminal``; the terminal
     row itself is live. Null predicate results match nothing.
+
+    ``session_sums`` adds running sums per session computed in the same
+    scan. Live rows are a prefix of their session, so on live rows they
+    equal sums over live rows only.
     """
     d = df.withColumn("_term", _flag(terminal))
     d = running_sums(d, keys, order, {"session_no": _flag(reset)}, block_width=block_width)
-    d = running_sums(d, keys, order, {"_terms": F.col("_term")}, segment=["session_no"], block_width=block_width)
+    sums = {"_terms": F.col("_term"), **(session_sums or {})}
+    d = running_sums(d, keys, order, sums, segment=["session_no"], block_width=block_width)
     d = d.withColumn("is_live", (F.col("_terms") - F.col("_term")) == 0)
     return d.drop("_term", "_terms")
 
@@ -113,11 +125,12 @@ def tiered_accrual(
     Adds ``units`` (null as 0; negative values are an error), ``total_units``
     (running sum including the row), ``tier``, ``points`` (base points times
     the tier before the row), ``score`` (running sum of points, when
-    ``with_score``) and ``interval_ms``.
+    ``with_score``) and ``interval_ms``. A ``total_units`` column already
+    present (computed by an earlier scan of the same units) is reused.
     """
-    u = F.coalesce(units.cast("long"), F.lit(0))
-    d = df.withColumn("units", F.when(u < 0, F.raise_error(F.lit("negative units"))).otherwise(u).cast("long"))
-    d = running_sums(d, keys, order, {"total_units": F.col("units")}, segment=segment, block_width=block_width)
+    d = df.withColumn("units", checked_units(units))
+    if "total_units" not in d.columns:
+        d = running_sums(d, keys, order, {"total_units": F.col("units")}, segment=segment, block_width=block_width)
     d = d.withColumn("tier", tier_of(F.col("total_units"), schedule))
     d = d.withColumn("points", points_for(F.col("units"), F.col("total_units"), schedule))
     if with_score:
@@ -130,21 +143,24 @@ def session_summary(
     keys: Sequence[str],
     terminal: Column,
     schedule: Schedule = DEFAULT_SCHEDULE,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per (keys, session_no) of live scored rows.
 
     ``scored`` holds live rows with ``session_no``, ``units`` and ``points``.
     Output: ``n_events``, ``total_units``, ``score``, ``tier`` and
     ``ended`` (a live terminal row exists). A plain aggregate with a
-    map-side partial step.
+    map-side partial step. ``extra`` adds named aggregate columns.
     """
     agg = scored.groupBy(*keys, "session_no").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.sum("units").alias("total_units"),
         F.sum("points").alias("score"),
         F.bool_or(F.coalesce(terminal, F.lit(False))).alias("ended"),
+        *extra,
     )
+    names = [c for c in agg.columns if c not in (*keys, "session_no", "n_events", "total_units", "score", "ended")]
     return agg.select(
         *keys, "session_no", "n_events", "total_units", "score",
-        tier_of(F.col("total_units"), schedule).alias("tier"), "ended",
+        tier_of(F.col("total_units"), schedule).alias("tier"), "ended", *names,
     )

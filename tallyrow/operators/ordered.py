@@ -85,7 +85,9 @@ def running_sums(
     local = d.select("*", *[F.sum(tmp[n]).over(w_local).alias(f"_l_{n}") for n in names])
 
     # Per-block totals; grouping keys contain the partitioning: no exchange.
+    # Then one small exchange by key serves every later step on this table.
     totals = d.groupBy(*keys, BLOCK, *seg).agg(*[F.sum(tmp[n]).alias(f"_g_{n}") for n in names])
+    totals = totals.repartition(*keys)
     # Small table from here on: one row per (key, segment, block).
     w_seg = (
         Window.partitionBy(*keys, *seg).orderBy(BLOCK)

@@ -48,15 +48,22 @@ def distinct_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _account_log(spark: SparkSession, root: str, block_width: int) -> DataFrame:
-    """Distinct attempts of non-null accounts, clustered for ordered scans."""
-    return cluster_blocks(attempts(spark, root), [ACCOUNT], ORDER, block_width, drop_copies=True)
+    """Distinct attempts of non-null accounts with their verdict, clustered for ordered scans.
+
+    The verdict is computed before the shuffle, so the candidate text (up to
+    thousands of characters, and a secret) never crosses the network.
+    """
+    a = attempts(spark, root).select(
+        "attempt_id", ACCOUNT, ORDER, "submitted_at", "channel", is_valid(F.col("candidate")).alias("_ok")
+    )
+    return cluster_blocks(a, [ACCOUNT], ORDER, block_width, drop_copies=True)
 
 
 def account_outcomes(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Per account: attempts to the first accepted one and that attempt's fields."""
     log = _account_log(spark, root, block_width)
     return first_accepted_op(
-        log, [ACCOUNT], ORDER, is_valid(F.col("candidate")),
+        log, [ACCOUNT], ORDER, F.col("_ok"),
         carry=("attempt_id", "submitted_at", "channel"), block_width=block_width,
     )
 

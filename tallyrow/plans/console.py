@@ -58,10 +58,16 @@ USING (session_id) WHERE f.s IS NULL OR l.line_no < f.s
 """
 
 
-def scanned_lines(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Distinct lines with ``stop`` and ``stops_so_far`` (stops at or before the line)."""
-    log = cluster_blocks(lines(spark, root), [SESSION], ORDER, block_width, drop_copies=True)
-    log = log.withColumn("stop", is_stop(F.col("text")))
+def scanned_lines(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH,
+                  keep_text: bool = False) -> DataFrame:
+    """Distinct lines with ``stop`` and ``stops_so_far`` (stops at or before the line).
+
+    The stop test runs before the shuffle; the text (up to tens of KB) is
+    carried along only when ``keep_text``.
+    """
+    cols = ["line_id", SESSION, ORDER, "received_at", is_stop(F.col("text")).alias("stop")]
+    log = lines(spark, root).select(*cols, *(["text"] if keep_text else []))
+    log = cluster_blocks(log, [SESSION], ORDER, block_width, drop_copies=True)
     return running_sums(log, [SESSION], ORDER, {"stops_so_far": F.col("stop")}, block_width=block_width)
 
 
@@ -124,7 +130,7 @@ def echo_console_batch(spark: SparkSession, root: str, out: str | None = None) -
     (whether each session ended with the stop command).
     """
     base = out or run_folder(spark, "echo_console_batch")
-    s = scanned_lines(spark, root)
+    s = scanned_lines(spark, root, keep_text=True)
     kept = s.where(_before_stop()).select(
         SESSION, ORDER, "line_id", F.concat(F.lit(ECHO_PREFIX), F.col("text")).alias("echo")
     )

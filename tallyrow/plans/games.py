@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyrow.functions.scoring import DEFAULT_SCHEDULE, base_points
 from tallyrow.functions.time import seconds_between, utc_date
+from tallyrow.operators.events import checked_units
 from tallyrow.operators.events import session_summary as session_summary_op
 from tallyrow.operators.events import split_sessions as split_sessions_op
 from tallyrow.operators.events import tiered_accrual as tiered_accrual_op
@@ -57,22 +58,35 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
     return events(spark, root).distinct()
 
 
-def game_log(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Distinct events, clustered by (player, block of seq) for ordered scans."""
-    return cluster_blocks(events(spark, root), [PLAYER], ORDER, block_width, drop_copies=True)
+# Columns the game scans carry; copies are equal in every column, so dropping
+# copies after this projection is exact, and the long ``detail`` text never
+# reaches the shuffle.
+GAME_COLUMNS = ("event_id", PLAYER, ORDER, "ts", "kind", "lines_cleared")
+
+
+def _game_rows(raw: DataFrame, block_width: int) -> DataFrame:
+    return cluster_blocks(raw.select(*GAME_COLUMNS), [PLAYER], ORDER, block_width, drop_copies=True)
 
 
 def sessions_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Distinct events of a raw event DataFrame with ``session_no`` and ``is_live``."""
-    log = cluster_blocks(raw, [PLAYER], ORDER, block_width, drop_copies=True)
+    log = _game_rows(raw, block_width)
     return split_sessions_op(
         log, [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT), block_width=block_width,
     )
 
 
 def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Live events of a raw event DataFrame, scored per game (see ``scored_events``)."""
-    live = sessions_of(raw, block_width).where(F.col("is_live"))
+    """Live events of a raw event DataFrame, scored per game (see ``scored_events``).
+
+    Running units share the liveness scan, so scoring needs three scans
+    (game number; liveness and units; score) and two without the score.
+    """
+    log = _game_rows(raw, block_width)
+    live = split_sessions_op(
+        log, [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT), block_width=block_width,
+        session_sums={"total_units": checked_units(session_units())},
+    ).where(F.col("is_live"))
     return tiered_accrual_op(
         live, [PLAYER], ORDER, session_units(), segment=["session_no"],
         with_score=with_score, block_width=block_width,
@@ -108,9 +122,7 @@ def scored_events(spark: SparkSession, root: str, with_score: bool = True,
 def game_summaries(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """One row per game with live rows; also carries the game's first-row time."""
     s = scored_events(spark, root, with_score=False, block_width=block_width)
-    summary = session_summary_op(s, [PLAYER], is_kind(TOP_OUT))
-    starts = s.groupBy(PLAYER, "session_no").agg(F.min_by("ts", ORDER).alias("started_at"))
-    return summary.join(starts, [PLAYER, "session_no"])
+    return session_summary_op(s, [PLAYER], is_kind(TOP_OUT), extra=[F.min_by("ts", ORDER).alias("started_at")])
 
 
 # -- per-event outputs -------------------------------------------------------
@@ -154,7 +166,7 @@ FROM ({_SCORED_SQL}) GROUP BY 1, 2
 
 def tiered_accrual(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Running units, tier, points and score over each player's whole log (no games)."""
-    log = game_log(spark, root, block_width)
+    log = _game_rows(events(spark, root), block_width)
     t = tiered_accrual_op(log, [PLAYER], ORDER, F.col("lines_cleared"), block_width=block_width)
     return t.select("event_id", PLAYER, ORDER, "units", "total_units", "tier", "points", "score", "interval_ms")
 
@@ -186,7 +198,7 @@ SELECT event_id, player_id, seq, session_no, points, total_units, score, tier, i
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per game: live events, units, score, final tier, ended by top-out."""
-    return game_summaries(spark, root).drop("started_at")
+    return summaries_of(events(spark, root))
 
 
 SESSION_SUMMARY_SQL = f"""
