@@ -99,13 +99,13 @@ def first_fit(req: DataFrame, kicks: tuple[int, ...] = KICKS, width: int = WIDTH
     )
 
 
-def headroom(req: DataFrame, height: int = HEIGHT) -> DataFrame:
+def headroom(req: DataFrame, width: int = WIDTH, height: int = HEIGHT) -> DataFrame:
     """Add ``drop_rows`` for requests that fit at their anchor (null otherwise).
 
     The closed form of stepping down until blocked: the least gap below any
     of the footprint's cells, so an obstacle is never jumped.
     """
-    ok = fits_at(F.col("cells"), F.col("anchor_row"), F.col("anchor_col"), F.col("col_bits"), 0, WIDTH, height)
+    ok = fits_at(F.col("cells"), F.col("anchor_row"), F.col("anchor_col"), F.col("col_bits"), 0, width, height)
     d = drop_distance(F.col("cells"), F.col("anchor_row"), F.col("anchor_col"), F.col("col_bits"), height)
     return req.withColumn("drop_rows", F.when(ok, d))
 
