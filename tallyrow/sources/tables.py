@@ -73,6 +73,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Session setting that caps the files each micro-batch of a table stream reads.
+MAX_FILES_CONF = "tallyrow.stream.maxFilesPerTrigger"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -87,9 +91,12 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 
     ``root`` may be a folder of many files landing over time (one table per
     folder) or a folder holding ``<name>.parquet`` beside other tables; the
-    glob filter keeps only this table's files either way.
+    glob filter keeps only this table's files either way. The files per
+    micro-batch can be capped with ``max_files_per_trigger`` or the session
+    setting ``tallyrow.stream.maxFilesPerTrigger``.
     """
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    max_files_per_trigger = max_files_per_trigger or spark.conf.get(MAX_FILES_CONF, None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
