@@ -187,8 +187,8 @@ def host_activity_daily(spark: SparkSession, root: str) -> DataFrame:
 
 HOST_ACTIVITY_DAILY_SQL = f"""
 SELECT host, CAST(timezone('UTC', received_at) AS DATE) AS day, count(*) AS lines,
-  count(DISTINCT session_id) AS sessions, count_if(text = '{STOP_COMMAND}') AS stops,
-  count_if(text = '') AS empty_lines, count_if(text IS NULL) AS null_lines
+  count(DISTINCT session_id) AS sessions, count_if(coalesce(text = '{STOP_COMMAND}', false)) AS stops,
+  count_if(coalesce(text = '', false)) AS empty_lines, count_if(text IS NULL) AS null_lines
 FROM (SELECT DISTINCT * FROM console_lines) GROUP BY 1, 2
 """
 
