@@ -9,10 +9,10 @@ events of that game are stray input (not live). Kinds match exactly, so
 the tier held before it (``tallyrow.functions.scoring``).
 
 Repeated deliveries share an ``event_id`` and are exact copies. One
-bot-like player holds a large share of all rows, so every ordered step runs
-on the blocked scan (``tallyrow.operators.ordered``): the table is shuffled
-once, by ``(player_id, block of seq)``, and every later step keeps that
-partitioning.
+bot-like player holds a large share of all rows, so games and scores come
+from one fused blocked scan (``tallyrow.operators.sessions``): the table is
+shuffled once, by ``(player_id, block of seq)``, and every later step keeps
+that partitioning or works on the small per-block table.
 
 Every public function takes ``(spark, root)`` and returns a DataFrame.
 """
@@ -24,11 +24,9 @@ from pyspark.sql import functions as F
 
 from tallyrow.functions.scoring import DEFAULT_SCHEDULE, base_points
 from tallyrow.functions.time import seconds_between, utc_date
-from tallyrow.operators.events import checked_units
 from tallyrow.operators.events import session_summary as session_summary_op
-from tallyrow.operators.events import split_sessions as split_sessions_op
-from tallyrow.operators.events import tiered_accrual as tiered_accrual_op
 from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks
+from tallyrow.operators.sessions import scored_sessions
 from tallyrow.plans.common import written
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_table
@@ -58,7 +56,7 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
     return events(spark, root).distinct()
 
 
-# Columns the game scans carry; copies are equal in every column, so dropping
+# Columns the game scan carries; copies are equal in every column, so dropping
 # copies after this projection is exact, and the long ``detail`` text never
 # reaches the shuffle.
 GAME_COLUMNS = ("event_id", PLAYER, ORDER, "ts", "kind", "lines_cleared")
@@ -68,35 +66,30 @@ def _game_rows(raw: DataFrame, block_width: int) -> DataFrame:
     return cluster_blocks(raw.select(*GAME_COLUMNS), [PLAYER], ORDER, block_width, drop_copies=True)
 
 
-def sessions_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Distinct events of a raw event DataFrame with ``session_no`` and ``is_live``."""
-    log = _game_rows(raw, block_width)
-    return split_sessions_op(
-        log, [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT), block_width=block_width,
-    )
-
-
-def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Live events of a raw event DataFrame, scored per game (see ``scored_events``).
+def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH,
+              live_only: bool = True) -> DataFrame:
+    """Distinct events of a raw event DataFrame, numbered into games and scored.
 
-    Running units share the liveness scan, so scoring needs three scans
-    (game number; liveness and units; score) and two without the score.
+    One fused blocked scan (``operators.sessions``) gives ``session_no``,
+    ``is_live``, ``pos``, ``units``, ``total_units``, ``tier``, ``points``,
+    ``score`` and ``interval_ms``; with ``live_only`` only live rows remain.
+    ``with_score`` is accepted for symmetry; the score costs no extra scan.
     """
-    log = _game_rows(raw, block_width)
-    live = split_sessions_op(
-        log, [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT), block_width=block_width,
-        session_sums={"total_units": checked_units(session_units())},
-    ).where(F.col("is_live"))
-    return tiered_accrual_op(
-        live, [PLAYER], ORDER, session_units(), segment=["session_no"],
-        with_score=with_score, block_width=block_width,
+    s = scored_sessions(
+        _game_rows(raw, block_width), [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT),
+        units=session_units(), block_width=block_width,
     )
+    return s.where(F.col("is_live")) if live_only else s
+
+
+def sessions_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Distinct events of a raw event DataFrame with ``session_no`` and ``is_live``."""
+    return scored_of(raw, block_width=block_width, live_only=False)
 
 
 def summaries_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """One row per game of a raw event DataFrame (see ``session_summary``)."""
-    s = scored_of(raw, with_score=False, block_width=block_width)
-    return session_summary_op(s, [PLAYER], is_kind(TOP_OUT))
+    return session_summary_op(scored_of(raw, block_width=block_width), [PLAYER], is_kind(TOP_OUT))
 
 
 def sessions(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
@@ -166,8 +159,9 @@ FROM ({_SCORED_SQL}) GROUP BY 1, 2
 
 def tiered_accrual(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Running units, tier, points and score over each player's whole log (no games)."""
-    log = _game_rows(events(spark, root), block_width)
-    t = tiered_accrual_op(log, [PLAYER], ORDER, F.col("lines_cleared"), block_width=block_width)
+    # The whole log is one game per player: nothing resets and nothing ends it.
+    t = scored_sessions(_game_rows(events(spark, root), block_width), [PLAYER], ORDER, reset=F.lit(False),
+                        terminal=F.lit(False), units=F.col("lines_cleared"), block_width=block_width)
     return t.select("event_id", PLAYER, ORDER, "units", "total_units", "tier", "points", "score", "interval_ms")
 
 

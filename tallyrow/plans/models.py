@@ -18,9 +18,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.operators.events import checked_units
-from tallyrow.operators.events import split_sessions as split_sessions_op
-from tallyrow.operators.events import tiered_accrual as tiered_accrual_op
 from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks, running_sums
 from tallyrow.plans import console, games
 from tallyrow.session import checkpoint_root
@@ -35,14 +32,7 @@ def split_of(key: str) -> Column:
 
 def _positioned_games(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Live events with running units, points, score and their position in the game."""
-    raw = games.events(spark, root).select(*games.GAME_COLUMNS)
-    log = cluster_blocks(raw, [games.PLAYER], games.ORDER, block_width, drop_copies=True)
-    live = split_sessions_op(
-        log, [games.PLAYER], games.ORDER, reset=games.is_kind(games.RESTART), terminal=games.is_kind(games.TOP_OUT),
-        block_width=block_width, session_sums={"total_units": checked_units(games.session_units()), "pos": F.lit(1)},
-    ).where(F.col("is_live"))
-    return tiered_accrual_op(live, [games.PLAYER], games.ORDER, games.session_units(), segment=["session_no"],
-                             block_width=block_width)
+    return games.scored_of(games.events(spark, root), block_width=block_width)
 
 
 GAME_FEATURES = ["events", "units", "score", "tier", "locks", "hard_drops", "soft_drops", "rotates", "moves",

@@ -85,3 +85,40 @@ def test_blocked_scan_equals_plain_window(spark, width):
     got = running_sums(got, ["k"], "seq", {"t": F.col("v")}, segment=["s"], block_width=width)
     cols = ["k", "seq", "s", "t"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+
+
+@pytest.mark.parametrize("width", [1, 3, 1 << 20])
+def test_fused_scan_on_fixture(spark, width):
+    from tallyrow.operators.sessions import scored_sessions
+
+    df = spark.createDataFrame(F4, "key string, seq long, kind string, units long")
+    units = F.when(F.col("kind") == "reset", 0).otherwise(F.col("units"))
+    s = scored_sessions(df, ["key"], "seq", F.col("kind") == "reset", F.col("kind") == "terminal", units, block_width=width)
+    got = {(r["key"], r["seq"]): (r["session_no"], r["is_live"], r["points"], r["total_units"], r["score"], r["tier"], r["interval_ms"])
+           for r in s.where("is_live").collect()}
+    assert got == F4_EXPECTED
+
+
+@pytest.mark.parametrize("width", [2, 9, 64])
+def test_fused_scan_equals_chained_scans(spark, width):
+    from tallyrow.operators.sessions import scored_sessions
+
+    rnd = random.Random(width)
+    rows = []
+    for key in range(5):
+        n = 700 if key == 0 else rnd.choice([3, 40, 200])   # one hot key, long games
+        seqs = sorted(rnd.sample(range(1, 2 * n + 1), n))
+        for s in seqs:
+            kind = rnd.choices(["move", "lock", "reset", "top"], [60, 30, 2, 2])[0]
+            rows.append((key, s, kind, rnd.choice([None, 0, 1, 2, 3, 4, 5]) if kind == "lock" else None))
+    df = spark.createDataFrame(rows, "k long, seq long, kind string, lines int").repartition(5)
+    reset, term = F.col("kind") == "reset", F.col("kind") == "top"
+    units = F.when(reset, 0).otherwise(F.coalesce(F.col("lines"), F.lit(0)))
+    fused = scored_sessions(df, ["k"], "seq", reset, term, units, block_width=width)
+    s = split_sessions(df, ["k"], "seq", reset, term, block_width=width)
+    chained = tiered_accrual(s.where("is_live"), ["k"], "seq", units, segment=["session_no"], block_width=width)
+    cols = ["k", "seq", "session_no", "units", "total_units", "tier", "points", "score", "interval_ms"]
+    want = sorted(map(tuple, chained.select(cols).collect()))
+    assert sorted(map(tuple, fused.where("is_live").select(cols).collect())) == want
+    assert sorted((r[0], r[1], r[2]) for r in fused.select("k", "seq", "is_live").collect()) == \
+        sorted((r[0], r[1], r[2]) for r in s.select("k", "seq", "is_live").collect())
