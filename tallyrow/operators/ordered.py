@@ -134,7 +134,7 @@ def plain_running_sums(
 ) -> DataFrame:
     """The same sums with one window per key: the direct formulation.
 
-    Kept as the reference for tests of ``running_sums``; it puts each key in
+    Kept as the direct formulation that tests compare ``running_sums`` with; it puts each key in
     one task, so it is not used by the jobs.
     """
     w = (

@@ -69,7 +69,7 @@ def test_expand_mask_and_rotation(spark):
     assert r == [[1, 0], [1, 1], [1, 0]]
 
 
-# -- plain Python references for the folds ---------------------------------
+# -- plain Python versions of the folds -------------------------------------
 
 def _cells(mask):
     return [(i, j) for i, row in enumerate(mask or []) for j, v in enumerate(row or []) if v]
