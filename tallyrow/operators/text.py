@@ -38,3 +38,15 @@ def violation_summary(
         F.count_if(F.col("is_valid")).alias("valid_rows"),
         *[F.count_if(F.col(n)).alias(n) for n in FLAGS],
     )
+
+
+def audit_columns(
+    df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), policy: TextPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """``violation_summary`` for several string columns at once, one row per column (and ``by`` group).
+
+    The columns are unpivoted into ``(column, value)`` pairs, so the table is
+    scanned once and aggregated once, whatever the number of columns.
+    """
+    long = df.select(*by, *cols).unpivot(list(by), list(cols), "column", "value")
+    return violation_summary(long, "value", by=[*by, "column"], policy=policy)

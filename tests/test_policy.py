@@ -63,3 +63,15 @@ def test_stricter_length(spark):
     df = spark.createDataFrame([("Abcdef1!",), ("Abcdefghi1!x",)], "value string")
     got = [r[0] for r in df.select(is_valid(F.col("value"), strict)).collect()]
     assert got == [False, True]
+
+
+def test_audit_several_columns(spark):
+    from tallyrow.operators.text import audit_columns
+
+    # Made-up values for the test.
+    df = spark.createDataFrame([("Abcdef1!", "short", "g1"), ("abc", None, "g1"), ("Xyzxyz9#", "Qwerty12!", "g2")],
+                               "a string, b string, g string")
+    got = {r["column"]: (r["rows"], r["valid_rows"], r["null_value"], r["too_short"]) for r in audit_columns(df, ["a", "b"]).collect()}
+    assert got == {"a": (3, 2, 0, 1), "b": (3, 1, 1, 1)}
+    by = {(r["g"], r["column"]): r["rows"] for r in audit_columns(df, ["a", "b"], by=["g"]).collect()}
+    assert by == {("g1", "a"): 2, ("g1", "b"): 2, ("g2", "a"): 1, ("g2", "b"): 1}
