@@ -23,7 +23,7 @@ from tallyrow.functions.masks import HEIGHT, KICKS, WIDTH, rotate_clockwise
 from tallyrow.functions.scoring import base_points
 from tallyrow.operators import boards as ops
 from tallyrow.operators.folds import replay_boards, place_in_order
-from tallyrow.plans.common import written
+from tallyrow.plans.common import write_table, written
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_table
 
@@ -328,16 +328,28 @@ def merge_into_snapshot(spark: SparkSession, table: str, writes: DataFrame) -> D
     before the table is overwritten, so the job never reads the files it is
     replacing. Re-running with the same writes leaves the table unchanged.
     """
-    current = spark.read.parquet(table)
+    current = spark.read.parquet(table).select(*CELL, "color")
     merged = ops.apply_updates(current, writes, CELL, "write_seq", "color").drop("last_write_seq")
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def board_snapshot_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Store the snapshot as a table and merge the write log into it in place."""
+    """Merge the write log into the board snapshot table at ``table``, in place.
+
+    A missing table is first created from the distinct cells of
+    ``board_cells``; an existing one is merged into as it stands, so
+    rerunning with the same writes leaves it unchanged.
+    """
     path = table or f"{run_folder(spark, 'board_snapshot_merge')}/boards"
-    written(spark, snapshot(spark, root), path)
+    if not _exists(spark, path):
+        write_table(snapshot(spark, root), path)
     return merge_into_snapshot(spark, path, kept_writes(spark, root))
 
 

@@ -9,24 +9,16 @@ newer one, and replaying a batch changes nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.plans.boards import BOARD_SNAPSHOT_MERGE_SQL, CELL, snapshot
+from tallyrow.plans.boards import BOARD_SNAPSHOT_MERGE_SQL, CELL, _exists, snapshot
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
 from tallyrow.streaming.recompute import BUCKET, DEFAULT_BUCKETS, bucket_of
 from tallyrow.streaming.runner import run_available
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def merge_writes(table: DataFrame, writes: DataFrame) -> DataFrame:
     """Cells of ``table`` (with ``last_write_seq``) after applying ``writes`` by highest write_seq."""
     stored = table.select(*CELL, F.struct(

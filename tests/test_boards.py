@@ -141,3 +141,12 @@ def test_mask_cells_ignores_null_entries(spark):
     df = spark.createDataFrame([([[None, 1], None, [0, 3]],)], "m array<array<int>>")
     got = df.select(mask_cells(F.col("m")).alias("c")).collect()[0]["c"]
     assert [(x["i"], x["j"]) for x in got] == [(0, 1), (2, 1)]
+
+
+def test_snapshot_merge_in_place_is_idempotent(spark, sf001, tmp_path):
+    from tallyrow.plans import boards as plans
+
+    table = str(tmp_path / "boards")
+    first = sorted(map(tuple, plans.board_snapshot_merge(spark, sf001, table).collect()), key=repr)
+    again = sorted(map(tuple, plans.board_snapshot_merge(spark, sf001, table).collect()), key=repr)
+    assert first == again and first
