@@ -43,10 +43,14 @@ def scored_sessions(
     units: Column,
     schedule: Schedule = DEFAULT_SCHEDULE,
     block_width: int = DEFAULT_BLOCK_WIDTH,
+    with_score: bool = True,
 ) -> DataFrame:
     """Add ``session_no``, ``is_live``, ``pos``, ``units``, ``total_units``, ``tier``,
     ``points``, ``score`` and ``interval_ms`` to every row.
 
+    Without ``with_score`` the running score (and the in-block sums it
+    needs) is skipped; points per row are still computed.
+
     Same meaning as ``split_sessions`` then ``tiered_accrual`` per
     ``(keys, session_no)`` over live rows: on live rows the values equal
     sums over live rows only, since live rows are a prefix of their game.
@@ -71,15 +75,17 @@ def scored_sessions(
     def residue_points(m: int) -> Column:
         return F.col("_base") * F.floor((F.lit(m) + prior) / F.lit(U))
 
-    d = d.select("*", F.sum("_base").over(w_seg).alias("_bs"),
-                 *[F.sum(residue_points(m)).over(w_seg).alias(f"_rs{m}") for m in range(U)])
+    score_sums = [f"R{m}" for m in range(U)] if with_score else []
+    if with_score:
+        d = d.select("*", F.sum("_base").over(w_seg).alias("_bs"),
+                     *[F.sum(residue_points(m)).over(w_seg).alias(f"_rs{m}") for m in range(U)])
 
     # Per local game, then per block: grouping contains the partitioning, no exchange.
     seg = d.groupBy(*k, BLOCK, "_lr").agg(
         F.sum("_u").alias("U"), F.sum("_t").alias("T"), F.count(F.lit(1)).alias("C"), F.sum("_base").alias("B"),
-        *[F.sum(residue_points(m)).alias(f"R{m}") for m in range(U)],
+        *[F.sum(residue_points(m)).alias(f"R{m}") for m in range(U) if with_score],
     )
-    tail = F.struct("U", "T", "C", "B", *[f"R{m}" for m in range(U)])
+    tail = F.struct("U", "T", "C", "B", *score_sums)
     blocks = seg.groupBy(*k, BLOCK).agg(F.max("_lr").alias("n_r"), F.max_by(tail, F.col("_lr")).alias("tl"))
     blocks = blocks.repartition(*k)  # small table: one exchange by key serves every step below
 
@@ -91,16 +97,17 @@ def scored_sessions(
     # Units, terminals and rows of the game open at each block's end.
     b = b.select("*", *[F.sum(f"tl.{c}").over(w_end).alias(f"{c}_end") for c in ("U", "T", "C")])
     b = b.select("*", *[F.coalesce(F.lag(f"{c}_end").over(w_prev), F.lit(0)).alias(f"{c}_start") for c in ("U", "T", "C")])
-    q = F.floor(F.col("U_start") / F.lit(U))
-    m = F.pmod(F.col("U_start"), F.lit(U)).cast("int")
-    residues = F.array(*[F.col(f"tl.R{i}") for i in range(U)])
-    # Score the block adds to the game open at its end.
-    added = F.when(F.col("n_r") > 0, F.col("tl.B") + F.col("tl.R0")).otherwise(
-        (F.lit(1) + q) * F.col("tl.B") + F.element_at(residues, m + 1))
-    b = b.withColumn("score_add", added)
-    b = b.withColumn("score_end", F.sum("score_add").over(w_end))
-    b = b.withColumn("score_start", F.coalesce(F.lag("score_end").over(w_prev), F.lit(0)))
-    carry = b.select(*k, BLOCK, "game_start", "U_start", "T_start", "C_start", "score_start")
+    if with_score:
+        q = F.floor(F.col("U_start") / F.lit(U))
+        m = F.pmod(F.col("U_start"), F.lit(U)).cast("int")
+        residues = F.array(*[F.col(f"tl.R{i}") for i in range(U)])
+        # Score the block adds to the game open at its end.
+        added = F.when(F.col("n_r") > 0, F.col("tl.B") + F.col("tl.R0")).otherwise(
+            (F.lit(1) + q) * F.col("tl.B") + F.element_at(residues, m + 1))
+        b = b.withColumn("score_add", added)
+        b = b.withColumn("score_end", F.sum("score_add").over(w_end))
+        b = b.withColumn("score_start", F.coalesce(F.lag("score_end").over(w_prev), F.lit(0)))
+    carry = b.select(*k, BLOCK, "game_start", "U_start", "T_start", "C_start", *(["score_start"] if with_score else []))
 
     j = d.join(carry, [*k, BLOCK], "left")
     first = F.col("_lr") == 0
@@ -108,11 +115,15 @@ def scored_sessions(
     def carried(c: str) -> Column:
         return F.when(first, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0))
 
-    u0, t0, c0, s0 = carried("U_start"), carried("T_start"), carried("C_start"), carried("score_start")
+    u0, t0, c0 = carried("U_start"), carried("T_start"), carried("C_start")
     q0 = F.floor(u0 / F.lit(U))
     m0 = F.pmod(u0, F.lit(U)).cast("int")
-    row_res = F.array(*[F.col(f"_rs{i}") for i in range(U)])
     total = u0 + F.col("_lu")
+    score = []
+    if with_score:
+        row_res = F.array(*[F.col(f"_rs{i}") for i in range(U)])
+        s0 = carried("score_start")
+        score = [(s0 + (F.lit(1) + q0) * F.col("_bs") + F.element_at(row_res, m0 + 1)).cast("long").alias("score")]
     out = j.select(
         *[c for c in log.columns if c != BLOCK], *([BLOCK] if BLOCK in log.columns else []),
         (F.coalesce(F.col("game_start"), F.lit(0)) + F.col("_lr")).alias("session_no"),
@@ -122,6 +133,6 @@ def scored_sessions(
         total.cast("long").alias("total_units"),
         tier_of(total, schedule).alias("tier"),
         (F.col("_base") * (F.lit(1) + q0 + F.floor((m0 + F.col("_lu") - F.col("_u")) / F.lit(U)))).cast("long").alias("points"),
-        (s0 + (F.lit(1) + q0) * F.col("_bs") + F.element_at(row_res, m0 + 1)).cast("long").alias("score"),
+        *score,
     )
     return out.withColumn("interval_ms", interval_ms(F.col("tier"), schedule))

@@ -72,24 +72,24 @@ def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAUL
 
     One fused blocked scan (``operators.sessions``) gives ``session_no``,
     ``is_live``, ``pos``, ``units``, ``total_units``, ``tier``, ``points``,
-    ``score`` and ``interval_ms``; with ``live_only`` only live rows remain.
-    ``with_score`` is accepted for symmetry; the score costs no extra scan.
+    ``score`` (with ``with_score``) and ``interval_ms``; with ``live_only``
+    only live rows remain.
     """
     s = scored_sessions(
         _game_rows(raw, block_width), [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT),
-        units=session_units(), block_width=block_width,
+        units=session_units(), block_width=block_width, with_score=with_score,
     )
     return s.where(F.col("is_live")) if live_only else s
 
 
 def sessions_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Distinct events of a raw event DataFrame with ``session_no`` and ``is_live``."""
-    return scored_of(raw, block_width=block_width, live_only=False)
+    return scored_of(raw, with_score=False, block_width=block_width, live_only=False)
 
 
 def summaries_of(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """One row per game of a raw event DataFrame (see ``session_summary``)."""
-    return session_summary_op(scored_of(raw, block_width=block_width), [PLAYER], is_kind(TOP_OUT))
+    return session_summary_op(scored_of(raw, with_score=False, block_width=block_width), [PLAYER], is_kind(TOP_OUT))
 
 
 def sessions(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
@@ -106,8 +106,8 @@ def scored_events(spark: SparkSession, root: str, with_score: bool = True,
                   block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Live events with units, total_units, tier, points (and score) per game.
 
-    Live rows are a prefix of each game, so dropping the others before the
-    scan leaves every running total unchanged.
+    Live rows are a prefix of each game, so their running totals equal
+    totals over live rows only.
     """
     return scored_of(events(spark, root), with_score, block_width)
 
