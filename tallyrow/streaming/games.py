@@ -1,7 +1,8 @@
 """Streaming game scoring over the event stream (see ``tallyrow.plans.games``).
 
 ``seq`` may have gaps and rows may arrive days late, so these streams
-recompute the touched player buckets (``streaming.recompute``) instead of
+recompute the players each micro-batch touches from their stored history
+and store the result as a new version (``streaming.recompute``), instead of
 folding rows in arrival order; the final tables equal the batch jobs.
 """
 

@@ -1,16 +1,18 @@
 """Streams kept exact under late, repeated and out-of-order arrivals by recomputing touched keys.
 
-Each micro-batch is first stored as it came (``raw/batch=<id>``, one
-folder per bucket of the key), so a replayed batch rewrites its own folder.
-The result table is partitioned by the same buckets; the buckets a batch
-touches are recomputed from their stored history with the batch operators
-and overwritten, the others are left alone. The final table therefore
-always equals the batch job over everything received, whatever the
-arrival order, and a restart from the checkpoint repeats at most one batch,
-idempotently.
-
-The cost per batch grows with the history of the touched buckets, which
-trades latency for exactness when rows may arrive days late.
+Each micro-batch is first stored as it came (``raw/batch=<id>``, one folder
+per bucket of the key), so a replayed batch rewrites its own folder. Then
+the keys the batch touched are recomputed from their stored history with
+the batch operators, and their complete results are written as a new
+version (``result/batch=<id>``). A key's current result is its latest
+version, so each batch writes only the results of the keys it touched, and
+the table always equals the batch job over everything received, whatever
+the arrival order. A restart from the checkpoint repeats at most one
+batch, and that is idempotent.
+
+Reading a key's history scans only the buckets the batch touched. The
+recompute for a key grows with that key's history, which is the price of
+exactness when rows may arrive days late.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyrow.streaming.runner import run_available
 
 BUCKET = "_bucket"
+VERSION = "batch"
 DEFAULT_BUCKETS = 64
 
 
@@ -30,6 +33,13 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def latest_versions(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Rows of each key's latest version in a versioned result table."""
+    all_rows = spark.read.parquet(path)
+    newest = all_rows.groupBy(key).agg(F.max(VERSION).alias(VERSION))
+    return all_rows.join(newest, [key, VERSION]).drop(VERSION, BUCKET)
+
+
 def run_recompute(
     spark: SparkSession,
     stream: DataFrame,
@@ -38,28 +48,32 @@ def run_recompute(
     base: str,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Run ``stream`` to the end of its input, keeping ``build(history)`` per bucket in a table.
+    """Run ``stream`` to the end of its input, keeping ``build(history)`` per key.
 
     ``build`` maps raw rows of some keys to result rows carrying ``key``.
-    Returns the result table without the bucket column.
+    Returns each key's latest result.
     """
     raw, out = f"{base}/raw", f"{base}/result"
     schema = stream.schema
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
         tagged = df.withColumn(BUCKET, bucket_of(key, buckets))
         tagged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{raw}/batch={batch_id}")
+        stored = spark.read.parquet(f"{raw}/batch={batch_id}")
         # At most ``buckets`` values, so collecting them is bounded.
-        touched = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        touched = [r[0] for r in stored.select(BUCKET).distinct().collect()]
         if not touched:
             return
+        keys = stored.select(key).distinct()
         history = (
             spark.read.option("basePath", raw).parquet(raw)
-            .where(F.col(BUCKET).isin(touched)).select(*schema.fieldNames())
+            .where(F.col(BUCKET).isin(touched))
+            .join(keys, key, "left_semi")
+            .select(*schema.fieldNames())
         )
-        result = build(history).withColumn(BUCKET, bucket_of(key, buckets))
-        (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(out))
+        build(history).write.mode("overwrite").parquet(f"{out}/{VERSION}={batch_id}")
 
     run_available(stream.writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
-    return spark.read.parquet(out).drop(BUCKET)
+    return latest_versions(spark, out, key)
