@@ -150,3 +150,40 @@ def test_snapshot_merge_in_place_is_idempotent(spark, sf001, tmp_path):
     first = sorted(map(tuple, plans.board_snapshot_merge(spark, sf001, table).collect()), key=repr)
     again = sorted(map(tuple, plans.board_snapshot_merge(spark, sf001, table).collect()), key=repr)
     assert first == again and first
+
+
+def test_sequential_placement_on_odd_rows_matches_python(spark, odd_root):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tallyrow.plans import boards as plans
+
+    reqs = pq.read_table(os.path.join(odd_root, "piece_requests.parquet")).to_pylist()
+    cells = pq.read_table(os.path.join(odd_root, "board_cells.parquet")).to_pylist()
+    start = {}
+    for c in cells:
+        if 0 <= c["row_no"] < 20 and 0 <= c["col_no"] < 10:
+            start.setdefault(c["board_id"], set()).add((c["row_no"], c["col_no"]))
+    per_board = {}
+    for r in sorted(reqs, key=lambda r: (r["requested_at"], r["request_id"])):
+        if not _cells(r["mask"]):
+            continue
+        per_board.setdefault(r["board_id"], []).append(r)
+    want = {}
+    for b, rs in per_board.items():
+        occ = set(start.get(b, set()))
+        for r in rs:
+            cs, ar, ac = _cells(r["mask"]), r["anchor_row"], r["anchor_col"]
+            kick = None
+            if ar is not None and ac is not None:
+                for k in KICKS:
+                    if all(0 <= ac + j + k <= 9 and ar + i <= 19 and (ar + i < 0 or (ar + i, ac + j + k) not in occ)
+                           for i, j in cs):
+                        kick = k
+                        break
+            if kick is not None:
+                occ |= {(ar + i, ac + j + kick) for i, j in cs if ar + i >= 0}
+            want[r["request_id"]] = (kick is not None, kick)
+    got = {r["request_id"]: (r["placed"], r["kick"]) for r in plans.sequential_placement(spark, odd_root).collect()}
+    assert got == want
