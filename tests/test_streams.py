@@ -37,6 +37,9 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
+LANDED = {}
+
+
 def _run_twice(spark, job, name, order_key, reverse, chunks=4):
     """Run ``job`` on the first half of the files, then again after the rest land."""
     src = data_root("sf0.001")
@@ -56,6 +59,7 @@ def _run_twice(spark, job, name, order_key, reverse, chunks=4):
             os.utime(os.path.join(landing, f), (stamp + i, stamp + i))
             if i == len(files) // 2 - 1:
                 job(spark, landing, base)
+        LANDED[job.__name__] = landing
         return job(spark, landing, base)
     finally:
         spark.conf.unset(MAX_FILES_CONF)
@@ -98,3 +102,23 @@ def test_stateless_streams_count_every_row(spark):
     first = pq.read_table(os.path.join(data_root("sf0.001"), "pass_attempts.parquet")).num_rows
     assert got.count() == want.count() + -(-first // 4)
     assert _rows(got.distinct()) == _rows(want.distinct())
+
+
+def test_running_audit_counts_every_delivered_row(spark):
+    from pyspark.sql import functions as F
+
+    from tallyrow.operators.text import violation_summary
+    from tallyrow.sources.tables import SCHEMAS
+
+    got = _run_twice(spark, ingest.violation_summary_stream, "pass_attempts", ["attempt_id"], False)
+    landed = spark.read.schema(SCHEMAS["pass_attempts"]).parquet(LANDED["violation_summary_stream"] + "/pass_attempts-*.parquet")
+    want = violation_summary(landed, "candidate", by=["channel"])
+    assert _rows(got.select(*want.columns)) == _rows(want)
+    assert got.agg(F.sum("rows")).collect()[0][0] > attempts.attempts(spark, data_root("sf0.001")).count()
+
+
+def test_credential_ingest_drops_replayed_copies(spark):
+    got = _run_twice(spark, ingest.credential_ingest, "pass_attempts", ["attempt_id"], False)
+    want = attempts.validate_text(spark, data_root("sf0.001")).distinct()
+    assert got.count() == got.select("attempt_id").distinct().count() == want.select("attempt_id").distinct().count()
+    assert _rows(got.select(*want.columns)) == _rows(want)
