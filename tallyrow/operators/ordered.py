@@ -5,9 +5,10 @@ to one task. When one key holds a large share of all rows (a bot player, a
 scripted account) that task holds that share of the table. Here each key's
 rows are cut into blocks of ``block_width`` consecutive order values:
 
-1. ``cluster_blocks`` hash-partitions rows by ``(key, block)``. This is the
-   only shuffle of the full table. Since the order is unique within a key,
-   a block holds at most ``block_width`` rows, whatever the key's size.
+1. ``cluster_blocks`` hash-partitions rows by ``(key, block)``, the only
+   shuffle of the full table (after dropping copies, if asked). Since the
+   order is unique within a key, a block holds at most ``block_width``
+   rows, whatever the key's size.
 2. ``running_sums`` computes in-block running sums with a window on
    ``(key, block)``, totals per block with an aggregate that needs no
    shuffle, carries totals across blocks with a window over the small
@@ -42,16 +43,24 @@ def cluster_blocks(
     """Hash-partition ``df`` by ``(keys, block of order)`` and add ``_block``.
 
     Rows with a null key or order are dropped: they belong to no ordered log.
-    With ``drop_copies`` exact duplicate rows are removed inside the same
-    partitioning, because copies share key and order and so land in one
-    partition; no second shuffle is needed.
+    With ``drop_copies`` exact duplicate rows are removed first, by an
+    aggregate whose partial step runs before its shuffle. Each task then
+    ships one copy of a row, so even a group of copies holding a large share
+    of the table never piles up in one task. The cost is one exchange of the
+    deduplicated rows before the ``(key, block)`` exchange.
     """
     present = F.col(order).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    d = df.where(present).withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_width)).cast("long"))
+    d = df.where(present)
+    if drop_copies:
+        d = d.distinct()
+    d = d.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_width)).cast("long"))
     d = d.repartition(*keys, BLOCK)
     if drop_copies:
+        # Needs no exchange (the rows are already partitioned by a subset of
+        # its keys) and keeps every consumer on the same set of columns, so
+        # all of them share the one (key, block) exchange.
         d = d.distinct()
     return d
 

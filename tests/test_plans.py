@@ -46,7 +46,7 @@ def test_audit_reads_two_columns(spark, sf001):
     assert "ReadSchema: struct<candidate:string,channel:string>" in plan
 
 
-def test_game_scan_shuffles_events_once_without_detail(spark, sf001):
+def test_game_scan_shuffles_events_once_by_block_without_detail(spark, sf001):
     df = games.session_scored_events(spark, sf001)
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]
@@ -55,5 +55,10 @@ def test_game_scan_shuffles_events_once_without_detail(spark, sf001):
            if "Exchange hashpartitioning(player_id" in line and "_block" in line and "ReusedExchange" not in line]
     assert len(big) == 1, big
     assert "ReusedExchange" in final
+    # Copies collapse in a map-side aggregate before the first shuffle.
+    lines = final.splitlines()
+    dedup = [i for i, line in enumerate(lines)
+             if "Exchange hashpartitioning(" in line and "_block" not in line and "ENSURE_REQUIREMENTS" in line]
+    assert dedup and all("HashAggregate" in lines[i + 1] for i in dedup)
     scans = [line for line in final.splitlines() if "play_events" in line and "ReadSchema" in line]
     assert scans and all("detail" not in line for line in scans)
