@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,8 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, unique folder under the shared root for one run of ``job``."""
-    path = f"{checkpoint_root(spark)}/tallyrow/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder path under the shared root for one run of ``job``.
+
+    Nothing is created here: Spark's writers and stream checkpoints create
+    their folders on whatever file system the root names.
+    """
+    return f"{checkpoint_root(spark)}/tallyrow/{job}/{uuid.uuid4().hex}"
