@@ -63,12 +63,21 @@ def _place_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "request_id")) -> DataFrame:
+# Boards with more pending requests than this are placed by parallel rounds
+# instead of one sequential fold per board.
+HOT_BOARD_REQUESTS = 1_000_000
+
+
+def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "request_id"),
+                   hot_board_requests: int = HOT_BOARD_REQUESTS) -> DataFrame:
     """First-come placement per board; ``req`` is ``first_fit`` output with bitmaps.
 
     Decided without the fold: requests fitting nowhere on the snapshot
     (occupancy only grows, so they never fit later), and fitting requests
     lying wholly above the board (they never conflict and add no cell).
+    Boards with more than ``hot_board_requests`` pending requests are
+    placed by rounds (``_place_rounds``), so a hot board is not folded
+    serially in one task; the others are folded per board.
     """
     above = F.forall("cells", lambda c: F.col("anchor_row") + c["i"] < 0)
     settled = req.where(F.col("kick").isNull() | above).select(
@@ -77,12 +86,19 @@ def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "re
     cols = ["request_id", "board_id", *[c for c in order if c not in ("request_id", "board_id")],
             "cells", "anchor_row", "anchor_col", "col_bits"]
     pending = req.where(F.col("kick").isNotNull() & ~above).select(*cols)
+    sizes = pending.groupBy("board_id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = sizes.where(F.col("_n") > hot_board_requests).select("board_id")
+    result = settled
+    if not hot.isEmpty():
+        # Hot boards are few (each holds more than the threshold), so this list is small.
+        result = result.unionByName(_place_rounds(pending.join(hot, "board_id", "left_semi"), order))
+        pending = pending.join(hot, "board_id", "left_anti")
     folded = (
         pending.repartition("board_id")
         .sortWithinPartitions("board_id", *order)
         .mapInPandas(_place_batches, PLACEMENT_SCHEMA)
     )
-    return settled.unionByName(folded)
+    return result.unionByName(folded)
 
 
 def _clear(grid: dict) -> int:
@@ -147,3 +163,51 @@ def replay_boards(snapshot: DataFrame, writes: DataFrame) -> DataFrame:
         .sortWithinPartitions("board_id", "is_write", "write_seq")
         .mapInPandas(_replay_batches, REPLAY_SCHEMA)
     )
+
+
+def _place_rounds(pending: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """First-come placement by rounds, each a parallel pass over all boards.
+
+    In a round every pending request is tried against its board's current
+    bitmaps. Per board, the earliest request that fits is placed, and every
+    earlier one is rejected, since at its turn nothing changed and it did not
+    fit. Requests that fit nowhere now never will (occupancy only grows) and
+    are rejected too. A placement with a cell on the board adds a cell, so a
+    board takes at most ``WIDTH * HEIGHT`` rounds, however many requests it
+    holds. Each round's pending set and bitmaps are checkpointed to the
+    shared checkpoint folder, so lineage stays short.
+    """
+    from tallyrow.functions.masks import first_kick, shl
+
+    spark = pending.sparkSession
+    rank = F.struct(*[F.col(c) for c in order])
+    state = pending.select("board_id", "col_bits").dropDuplicates(["board_id"])
+    todo = pending.drop("col_bits")
+    decided = []
+    for _ in range(WIDTH * HEIGHT + 1):
+        tried = todo.join(state, "board_id").withColumn(
+            "kick", first_kick(F.col("cells"), F.col("anchor_row"), F.col("anchor_col"), F.col("col_bits")))
+        first = tried.where(F.col("kick").isNotNull()).groupBy("board_id").agg(F.min(rank).alias("_first"))
+        tried = tried.join(first, "board_id", "left").checkpoint(eager=True)
+        won = F.col("_first").isNotNull() & (rank == F.col("_first"))
+        before = F.col("_first").isNull() | (rank < F.col("_first"))
+        decided.append(tried.where(won | before | F.col("kick").isNull()).select(
+            "request_id", "board_id", won.alias("placed"), F.when(won, F.col("kick")).cast("int").alias("kick")))
+        winners = tried.where(won)
+        added = winners.select("board_id", "kick", "anchor_row", "anchor_col", F.explode("cells").alias("_c")).select(
+            "board_id", (F.col("anchor_row") + F.col("_c.i")).alias("r"),
+            (F.col("anchor_col") + F.col("_c.j") + F.col("kick")).alias("c")).where(F.col("r") >= 0)
+        bits = added.groupBy("board_id").agg(*[
+            F.bit_or(F.when(F.col("c") == c, shl(F.lit(1), F.col("r"))).otherwise(F.lit(0))).alias(f"_b{c}")
+            for c in range(WIDTH)])
+        state = state.join(bits, "board_id", "left").select(
+            "board_id", F.array(*[F.element_at("col_bits", c + 1).bitwiseOR(F.coalesce(F.col(f"_b{c}"), F.lit(0)))
+                                  for c in range(WIDTH)]).alias("col_bits")).checkpoint(eager=True)
+        todo = tried.where(~(won | before) & F.col("kick").isNotNull()).drop("kick", "_first", "col_bits")
+        todo = todo.checkpoint(eager=True)
+        if todo.isEmpty():
+            break
+    out = decided[0]
+    for d in decided[1:]:
+        out = out.unionByName(d)
+    return out

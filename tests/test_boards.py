@@ -101,12 +101,31 @@ def test_sequential_placement_matches_python(spark):
                                   "board_id long, row_no int, col_no int, color string")
     req = spark.createDataFrame([(rid, b, m, ar, ac, rid) for b, rs in reqs.items() for rid, m, ar, ac in rs],
                                 "request_id long, board_id long, mask array<array<int>>, anchor_row int, anchor_col int, t long")
-    got = place_in_order(ops.first_fit(ops.with_board(req, ops.board_profile(cells))), order=("t", "request_id"))
-    got = {r["request_id"]: (r["placed"], r["kick"]) for r in got.collect()}
+    checked = ops.first_fit(ops.with_board(req, ops.board_profile(cells)))
     want = {}
     for b in reqs:
         want.update(_py_place(start[b], reqs[b]))
-    assert got == want
+    folded = place_in_order(checked, order=("t", "request_id"))
+    assert {r["request_id"]: (r["placed"], r["kick"]) for r in folded.collect()} == want
+
+
+def test_hot_board_rounds_match_python(spark):
+    rnd = random.Random(8)
+    shapes = [[[1, 1, 1, 1]], [[1, 1], [1, 1]], [[1]], [[1, 0], [1, 1]]]
+    start = {b: {(r, c) for r in range(17, 20) for c in range(10) if rnd.random() < 0.6} for b in range(2)}
+    reqs = {b: [(b * 100 + n, rnd.choice(shapes), rnd.randint(14, 19), rnd.randint(-1, 9)) for n in range(8)]
+            for b in range(2)}
+    cells = spark.createDataFrame([(b, r, c, "x") for b, s in start.items() for r, c in s],
+                                  "board_id long, row_no int, col_no int, color string")
+    req = spark.createDataFrame([(rid, b, m, ar, ac, rid) for b, rs in reqs.items() for rid, m, ar, ac in rs],
+                                "request_id long, board_id long, mask array<array<int>>, anchor_row int, anchor_col int, t long")
+    checked = ops.first_fit(ops.with_board(req, ops.board_profile(cells)))
+    want = {}
+    for b in reqs:
+        want.update(_py_place(start[b], reqs[b]))
+    # Every board above the threshold: placed by parallel rounds instead of the fold.
+    rounds = place_in_order(checked, order=("t", "request_id"), hot_board_requests=0)
+    assert {r["request_id"]: (r["placed"], r["kick"]) for r in rounds.collect()} == want
 
 
 def _py_replay(start, writes):
