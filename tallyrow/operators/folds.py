@@ -69,7 +69,8 @@ HOT_BOARD_REQUESTS = 1_000_000
 
 
 def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "request_id"),
-                   hot_board_requests: int = HOT_BOARD_REQUESTS) -> DataFrame:
+                   hot_board_requests: int = HOT_BOARD_REQUESTS,
+                   board_sizes: DataFrame | None = None) -> DataFrame:
     """First-come placement per board; ``req`` is ``first_fit`` output with bitmaps.
 
     Decided without the fold: requests fitting nowhere on the snapshot
@@ -77,7 +78,9 @@ def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "re
     lying wholly above the board (they never conflict and add no cell).
     Boards with more than ``hot_board_requests`` pending requests are
     placed by rounds (``_place_rounds``), so a hot board is not folded
-    serially in one task; the others are folded per board.
+    serially in one task; the others are folded per board. ``board_sizes``
+    (``board_id``, ``requests``) may give an upper bound of the requests per
+    board from a cheaper source; both paths are exact for any board.
     """
     above = F.forall("cells", lambda c: F.col("anchor_row") + c["i"] < 0)
     settled = req.where(F.col("kick").isNull() | above).select(
@@ -86,8 +89,9 @@ def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "re
     cols = ["request_id", "board_id", *[c for c in order if c not in ("request_id", "board_id")],
             "cells", "anchor_row", "anchor_col", "col_bits"]
     pending = req.where(F.col("kick").isNotNull() & ~above).select(*cols)
-    sizes = pending.groupBy("board_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > hot_board_requests).select("board_id")
+    if board_sizes is None:
+        board_sizes = pending.groupBy("board_id").agg(F.count(F.lit(1)).alias("requests"))
+    hot = board_sizes.where(F.col("requests") > hot_board_requests).select("board_id")
     result = settled
     if not hot.isEmpty():
         # Hot boards are few (each holds more than the threshold), so this list is small.

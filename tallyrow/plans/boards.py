@@ -425,7 +425,9 @@ def sequential_placement(spark: SparkSession, root: str) -> DataFrame:
     the fold, and the fold only sees the rest.
     """
     req = ops.first_fit(checked_requests(spark, root))
-    return place_in_order(req)
+    # Raw requests per board bound the pending ones and cost only a scan with a map-side count.
+    sizes = requests(spark, root).groupBy(BOARD).agg(F.count(F.lit(1)).alias("requests"))
+    return place_in_order(req, board_sizes=sizes)
 
 
 def board_replay_with_clears(spark: SparkSession, root: str) -> DataFrame:
