@@ -36,7 +36,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies of this family split text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 #: Code points below this are split by a faster pattern with the same classes.
 COMMON = 0x250
 BLANKS = "\t-\r \x85\xa0"
