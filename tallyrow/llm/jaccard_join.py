@@ -33,6 +33,9 @@ from tallyrow.llm.words import BLANKS, LOWER, flat_bytes, mix, signed, span_hash
 SMALL_GROUP = 4
 #: Bytes of text whose signatures travel together.
 SIGNED_BYTES = 4 << 20
+#: Bits of a sketch, and pairs of sketches compared at once.
+SKETCH_BITS = 1024
+COMPARED = 1 << 19
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -205,17 +208,24 @@ def _groups(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node`` and its sorted shingle hashes, for the given nodes only."""
+    """``node``, its size, a sketch and its sorted shingle hashes, for the given nodes only.
+
+    Bit i of the sketch tells whether an odd number of shingles falls on i.
+    """
     one_doc = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(one_doc, "doc_id", "left_semi")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=1 << 19):
             shingles, starts = shingle_sets(chunk.column("text"), size)
+            n = np.diff(starts)
             packed = [shingles[x:y].tobytes() for x, y in zip(starts[:-1], starts[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, starts)), pa.array(packed, pa.binary())], ["node", "shingles"])
+            bit = np.repeat(np.arange(len(n)), n) * SKETCH_BITS + (shingles % np.uint64(SKETCH_BITS)).astype(np.int64)
+            odd = np.bincount(bit, minlength=len(n) * SKETCH_BITS).reshape(-1, SKETCH_BITS) % 2 == 1
+            sketches = [x.tobytes() for x in np.packbits(odd, axis=1)]
+            yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, starts)), pa.array(n), pa.array(sketches, pa.binary()), pa.array(packed, pa.binary())], ["node", "n", "sketch", "shingles"])
 
-    return texts.mapInArrow(find, "node long, shingles binary").dropDuplicates(["node"])
+    return texts.mapInArrow(find, "node long, n long, sketch binary, shingles binary").dropDuplicates(["node"])
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
@@ -246,28 +256,62 @@ def similar_components(docs: DataFrame, sets: DataFrame, size: int, percent: int
     nodes = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     shingles = written(_shingles_of(docs, sets, nodes, size), "shingles")
     links = written(_verified(pairs, shingles, percent), "similar")
-    hub_round = 0
-    while True:
+    for closest in (True, False):
         roots = components(links)
         placed = members.join(roots, "node", "left").select("sign", "node", F.coalesce("root", "node").alias("root"))
-        by_root = placed.groupBy("sign", "root").count()
-        open_groups = by_root.groupBy("sign").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("same"), F.count("*").alias("roots")).where("roots > 1")
-        placed = written(placed.join(open_groups.select("sign"), "sign"), "open-groups")
-        left = open_groups.agg(F.sum((F.col("n") * F.col("n") - F.col("same")) / 2), F.sum("n")).first()
-        if not left[0]:
-            return roots
-        hub_round += 1
-        last = left[0] <= 4 * left[1] or hub_round > 6
-        if last:  # all pairs that are still apart
-            other = placed.select("sign", F.col("node").alias("b"), F.col("root").alias("other"))
-        else:  # another hub for each group
-            hub = placed.groupBy("sign").agg(F.min(F.struct(F.xxhash64("node", F.lit(hub_round)), "node", "root")).alias("h"))
-            other = hub.select("sign", F.col("h.node").alias("b"), F.col("h.root").alias("other"))
-        apart = placed.join(other, "sign").where("root != other")
-        more = _verified(apart.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct(), shingles, percent)
+        open_groups = placed.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        apart = placed.join(open_groups.select("sign"), "sign").join(shingles.select("node", "sketch", "n"), "node")
+        more = _verified(_still_apart(apart, percent, closest).distinct(), shingles, percent)
         links = written(links.union(more), "similar")
-        if last:
-            return components(links)
+    return components(links)
+
+
+def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs in one group but in different components that may be similar.
+
+    Sketches tell most other pairs apart: two sketches never differ in more
+    bits than their sets differ in shingles. With ``closest``, each member gets
+    only its nearest partner.
+    """
+
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        node, root, n = (table.column(c).to_numpy() for c in ("node", "root", "n"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+        names, kind, counts = np.unique(root, return_inverse=True, return_counts=True)
+        a, b = [node[:0]], [node[:0]]
+        few = np.flatnonzero(kind != np.argmax(counts))  # every pair across components has one of these
+        step = max(1, COMPARED // len(node))
+        for at in range(0, len(few), step):
+            rows = few[at : at + step]
+            differ = sum(np.bitwise_count(sketch[rows, i][:, None] ^ sketch[None, :, i]).astype(np.int64) for i in range(sketch.shape[1]))
+            small, large = np.minimum(n[rows][:, None], n), np.maximum(n[rows][:, None], n)
+            possible = (kind[rows][:, None] != kind) & ((100 + percent) * differ <= (100 - percent) * (small + large)) & (100 * small >= percent * large)
+            if closest:
+                nearest = np.where(possible, differ, 1 << 40).argmin(axis=1)
+                chosen = np.flatnonzero(possible[np.arange(len(rows)), nearest])
+                x, y = rows[chosen], nearest[chosen]
+            else:
+                x, y = np.nonzero(possible)
+                x = rows[x]
+            a.append(node[x])
+            b.append(node[y])
+        a, b = np.concatenate(a), np.concatenate(b)
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+            sign = held.column("sign").to_numpy()
+            heads = np.flatnonzero(np.append(True, sign[1:] != sign[:-1])) if len(sign) else []
+            for x, y in zip(heads[:-1], heads[1:], strict=True):
+                yield compare(held.slice(x, y - x))
+            held = held.slice(heads[-1]) if len(heads) else None
+        if held is not None:
+            yield compare(held)
+
+    return groups.repartition("sign").sortWithinPartitions("sign").mapInArrow(run, "a long, b long")
 
 
 def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
