@@ -1,7 +1,7 @@
 """Per-board sequential folds that no set operation can express.
 
 When each step depends on the outcome of the previous one (first-come
-placement, replaying writes with clears), the rows of a board are hash
+placement), the rows of a board are hash
 partitioned by board, sorted within the partition, and folded by
 ``mapInPandas``. The iterator streams Arrow batches; only the current
 board's state is held, a 10 x 20 grid, so memory stays constant however
@@ -13,27 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrow.functions.masks import HEIGHT, KICKS, WIDTH
+from tallyrow.functions.masks import KICKS, WIDTH
 
 PLACEMENT_SCHEMA = "request_id long, board_id long, placed boolean, kick int"
-REPLAY_SCHEMA = (
-    "board_id long, writes_applied long, rows_cleared long, cells_left long, "
-    "cells array<struct<row_no:int,col_no:int,color:string>>"
-)
-
-
-def _fits(cells, ar, ac, shift, col_bits) -> bool:
-    for c in cells:
-        r = ar + c["i"]
-        col = ac + c["j"] + shift
-        if col < 0 or col >= WIDTH or r >= HEIGHT:
-            return False
-        if r >= 0 and (col_bits[col] >> r) & 1:
-            return False
-    return True
 
 
 def _place_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -45,16 +30,15 @@ def _place_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if b != board:
                 board = b
                 bits = [int(x) for x in start] if start is not None else [0] * WIDTH
-            kick = None
-            for k in KICKS:
-                if _fits(cells, int(ar), int(ac), k, bits):
-                    kick = k
-                    break
+            shape: dict[int, int] = {}  # rows on the board that each column of the footprint covers
+            for c in cells:
+                column = int(ac) + c["j"]
+                shape[column] = shape.get(column, 0) | (1 << int(ar) + c["i"] if int(ar) + c["i"] >= 0 else 0)
+            free = (k for k in KICKS if all(0 <= c + k < WIDTH and not bits[c + k] & rows for c, rows in shape.items()))
+            kick = next(free, None)
             if kick is not None:
-                for c in cells:
-                    r = int(ar) + c["i"]
-                    if r >= 0:
-                        bits[int(ac) + c["j"] + kick] |= 1 << r
+                for c, rows in shape.items():
+                    bits[c + kick] |= rows
             out_placed.append(kick is not None)
             out_kick.append(kick)
         yield pd.DataFrame({
@@ -63,155 +47,35 @@ def _place_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-# Boards with more pending requests than this are placed by parallel rounds
-# instead of one sequential fold per board.
-HOT_BOARD_REQUESTS = 1_000_000
+def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "request_id")) -> DataFrame:
+    """First-come placement per board; ``req`` is ``first_fit`` output with bitmaps.
 
+    Decided without the fold:
 
-def place_in_order(req: DataFrame, order: tuple[str, ...] = ("requested_at", "request_id"),
-                   hot_board_requests: int = HOT_BOARD_REQUESTS,
-                   board_sizes: DataFrame | None = None) -> DataFrame:
-    """First-come placement per board; ``req`` is ``first_fit`` output with bitmaps.
+    * requests fitting nowhere on the snapshot (occupancy only grows, so they
+      never fit later), and those lying wholly above the board (they never
+      conflict and add no cell);
+    * of requests with the same board, footprint and anchor, all but the first
+      few. A placed footprint blocks its shift for its equals for good, and once
+      one is rejected all later ones are, so at most one per shift is placed.
 
-    Decided without the fold: requests fitting nowhere on the snapshot
-    (occupancy only grows, so they never fit later), and fitting requests
-    lying wholly above the board (they never conflict and add no cell).
-    Boards with more than ``hot_board_requests`` pending requests are
-    placed by rounds (``_place_rounds``), so a hot board is not folded
-    serially in one task; the others are folded per board. ``board_sizes``
-    (``board_id``, ``requests``) may give an upper bound of the requests per
-    board from a cheaper source; both paths are exact for any board.
+    What is left depends on the number of different footprints and anchors, not
+    on the number of requests, and is folded per board.
     """
     above = F.forall("cells", lambda c: F.col("anchor_row") + c["i"] < 0)
-    settled = req.where(F.col("kick").isNull() | above).select(
-        "request_id", "board_id", F.col("kick").isNotNull().alias("placed"), F.col("kick").cast("int")
-    )
+    decided = lambda rows, placed: rows.select("request_id", "board_id", F.lit(placed).alias("placed"), F.when(F.lit(placed), F.col("kick")).cast("int").alias("kick"))
+    equals = Window.partitionBy("board_id", "cells", "anchor_row", "anchor_col").orderBy(*order)
+    pending = req.where(F.col("kick").isNotNull() & ~above).withColumn("_turn", F.row_number().over(equals))
     cols = ["request_id", "board_id", *[c for c in order if c not in ("request_id", "board_id")],
             "cells", "anchor_row", "anchor_col", "col_bits"]
-    pending = req.where(F.col("kick").isNotNull() & ~above).select(*cols)
-    if board_sizes is None:
-        board_sizes = pending.groupBy("board_id").agg(F.count(F.lit(1)).alias("requests"))
-    hot = board_sizes.where(F.col("requests") > hot_board_requests).select("board_id")
-    result = settled
-    if not hot.isEmpty():
-        # Hot boards are few (each holds more than the threshold), so this list is small.
-        result = result.unionByName(_place_rounds(pending.join(hot, "board_id", "left_semi"), order))
-        pending = pending.join(hot, "board_id", "left_anti")
     folded = (
-        pending.repartition("board_id")
+        pending.where(F.col("_turn") <= len(KICKS)).select(*cols)
+        .repartition("board_id")
         .sortWithinPartitions("board_id", *order)
         .mapInPandas(_place_batches, PLACEMENT_SCHEMA)
     )
-    return result.unionByName(folded)
-
-
-def _clear(grid: dict) -> int:
-    counts = [0] * HEIGHT
-    for r, _ in grid:
-        counts[r] += 1
-    full = [r for r in range(HEIGHT) if counts[r] == WIDTH]
-    if not full:
-        return 0
-    moved = {}
-    for (r, c), color in grid.items():
-        if counts[r] == WIDTH:
-            continue
-        moved[(r + sum(1 for f in full if f > r), c)] = color
-    grid.clear()
-    grid.update(moved)
-    return len(full)
-
-
-def _replay_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    state = {"board": None}
-
-    def flush(rows):
-        if state["board"] is None:
-            return
-        grid = state["grid"]
-        cells = [{"row_no": r, "col_no": c, "color": col} for (r, c), col in sorted(grid.items())]
-        rows.append((state["board"], state["writes"], state["cleared"], len(cells), cells))
-
-    for pdf in batches:
-        rows: list = []
-        for b, is_write, r, c, color in zip(pdf["board_id"], pdf["is_write"], pdf["row_no"], pdf["col_no"], pdf["color"]):
-            if b != state["board"]:
-                flush(rows)
-                state.update(board=b, grid={}, writes=0, cleared=0)
-            if 0 <= r < HEIGHT and 0 <= c < WIDTH:
-                state["grid"][(int(r), int(c))] = None if pd.isna(color) else color
-            if is_write:
-                state["writes"] += 1
-                state["cleared"] += _clear(state["grid"])
-        if rows:
-            yield pd.DataFrame(rows, columns=["board_id", "writes_applied", "rows_cleared", "cells_left", "cells"])
-    rows = []
-    flush(rows)
-    if rows:
-        yield pd.DataFrame(rows, columns=["board_id", "writes_applied", "rows_cleared", "cells_left", "cells"])
-
-
-def replay_boards(snapshot: DataFrame, writes: DataFrame) -> DataFrame:
-    """Apply each board's writes one at a time by ``write_seq``, clearing complete rows after each.
-
-    ``snapshot`` has distinct ``board_id, row_no, col_no, color``; ``writes``
-    adds ``write_seq``. A complete row is removed and every cell above it
-    moves down one row.
-    """
-    s = snapshot.select("board_id", F.lit(False).alias("is_write"), F.lit(None).cast("long").alias("write_seq"),
-                        "row_no", "col_no", "color")
-    w = writes.select("board_id", F.lit(True).alias("is_write"), "write_seq", "row_no", "col_no", "color")
     return (
-        s.unionByName(w)
-        .repartition("board_id")
-        .sortWithinPartitions("board_id", "is_write", "write_seq")
-        .mapInPandas(_replay_batches, REPLAY_SCHEMA)
+        folded.unionByName(decided(pending.where(F.col("_turn") > len(KICKS)), False))
+        .unionByName(decided(req.where(F.col("kick").isNull()), False))
+        .unionByName(decided(req.where(F.col("kick").isNotNull() & above), True))
     )
-
-
-def _place_rounds(pending: DataFrame, order: tuple[str, ...]) -> DataFrame:
-    """First-come placement by rounds, each a parallel pass over all boards.
-
-    In a round every pending request is tried against its board's current
-    bitmaps. Per board, the earliest request that fits is placed, and every
-    earlier one is rejected, since at its turn nothing changed and it did not
-    fit. Requests that fit nowhere now never will (occupancy only grows) and
-    are rejected too. A placement with a cell on the board adds a cell, so a
-    board takes at most ``WIDTH * HEIGHT`` rounds, however many requests it
-    holds. Each round's pending set and bitmaps are checkpointed to the
-    shared checkpoint folder, so lineage stays short.
-    """
-    from tallyrow.functions.masks import first_kick, shl
-
-    spark = pending.sparkSession
-    rank = F.struct(*[F.col(c) for c in order])
-    state = pending.select("board_id", "col_bits").dropDuplicates(["board_id"])
-    todo = pending.drop("col_bits")
-    decided = []
-    for _ in range(WIDTH * HEIGHT + 1):
-        tried = todo.join(state, "board_id").withColumn(
-            "kick", first_kick(F.col("cells"), F.col("anchor_row"), F.col("anchor_col"), F.col("col_bits")))
-        first = tried.where(F.col("kick").isNotNull()).groupBy("board_id").agg(F.min(rank).alias("_first"))
-        tried = tried.join(first, "board_id", "left").checkpoint(eager=True)
-        won = F.col("_first").isNotNull() & (rank == F.col("_first"))
-        before = F.col("_first").isNull() | (rank < F.col("_first"))
-        decided.append(tried.where(won | before | F.col("kick").isNull()).select(
-            "request_id", "board_id", won.alias("placed"), F.when(won, F.col("kick")).cast("int").alias("kick")))
-        winners = tried.where(won)
-        added = winners.select("board_id", "kick", "anchor_row", "anchor_col", F.explode("cells").alias("_c")).select(
-            "board_id", (F.col("anchor_row") + F.col("_c.i")).alias("r"),
-            (F.col("anchor_col") + F.col("_c.j") + F.col("kick")).alias("c")).where(F.col("r") >= 0)
-        bits = added.groupBy("board_id").agg(*[
-            F.bit_or(F.when(F.col("c") == c, shl(F.lit(1), F.col("r"))).otherwise(F.lit(0))).alias(f"_b{c}")
-            for c in range(WIDTH)])
-        state = state.join(bits, "board_id", "left").select(
-            "board_id", F.array(*[F.element_at("col_bits", c + 1).bitwiseOR(F.coalesce(F.col(f"_b{c}"), F.lit(0)))
-                                  for c in range(WIDTH)]).alias("col_bits")).checkpoint(eager=True)
-        todo = tried.where(~(won | before) & F.col("kick").isNotNull()).drop("kick", "_first", "col_bits")
-        todo = todo.checkpoint(eager=True)
-        if todo.isEmpty():
-            break
-    out = decided[0]
-    for d in decided[1:]:
-        out = out.unionByName(d)
-    return out

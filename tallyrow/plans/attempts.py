@@ -15,7 +15,7 @@ used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrow.functions.policy import FLAGS, TextPolicy, broken_rules, is_valid, policy_flags
@@ -47,6 +47,16 @@ def distinct_attempts(spark: SparkSession, root: str) -> DataFrame:
     return attempts(spark, root).distinct()
 
 
+def judged_attempts(spark: SparkSession, root: str, **verdicts: Column) -> DataFrame:
+    """One row per attempt with the given verdicts instead of its candidate text.
+
+    A hash of the text tells copies apart, so the text itself is not shuffled.
+    """
+    a = attempts(spark, root)
+    named = [v.alias(name) for name, v in verdicts.items()]
+    return a.select(*(c for c in a.columns if c != "candidate"), F.xxhash64("candidate").alias("_text"), *named).distinct()
+
+
 def _account_log(spark: SparkSession, root: str, block_width: int) -> DataFrame:
     """Distinct attempts of non-null accounts with their verdict, clustered for ordered scans.
 
@@ -128,10 +138,10 @@ GROUP BY 1
 
 def daily_pass_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day and channel: attempts, passed, and their ratio."""
-    a = distinct_attempts(spark, root)
+    a = judged_attempts(spark, root, ok=is_valid(F.col("candidate")))
     agg = a.groupBy(utc_date(F.col("submitted_at")).alias("day"), "channel").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.count_if(is_valid(F.col("candidate"))).alias("passed"),
+        F.count_if("ok").alias("passed"),
     )
     return agg.withColumn("pass_rate", F.col("passed") / F.col("attempts"))
 
@@ -146,8 +156,8 @@ FROM (SELECT DISTINCT * FROM pass_attempts) GROUP BY 1, 2
 
 def unicode_digit_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Attempts that pass only because a non-ASCII decimal digit counts."""
-    a = distinct_attempts(spark, root)
-    sel = a.where(is_valid(F.col("candidate")) & ~F.col("candidate").rlike("[0-9]"))
+    needs_digit = is_valid(F.col("candidate")) & ~F.col("candidate").rlike("[0-9]")
+    sel = judged_attempts(spark, root, needs_digit=needs_digit).where("needs_digit")
     return sel.groupBy("channel").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_distinct(ACCOUNT).alias("accounts")
     )
@@ -163,9 +173,9 @@ GROUP BY channel
 
 def trailing_break_rejections(spark: SparkSession, root: str) -> DataFrame:
     """Attempts rejected only for trailing line feeds or carriage returns."""
-    a = distinct_attempts(spark, root)
     stripped = F.regexp_replace(F.col("candidate"), "[\\r\\n]+$", "")
-    sel = a.where(~is_valid(F.col("candidate")) & is_valid(stripped))
+    only_breaks = ~is_valid(F.col("candidate")) & is_valid(stripped)
+    sel = judged_attempts(spark, root, only_breaks=only_breaks).where("only_breaks")
     return sel.groupBy("channel").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_distinct(ACCOUNT).alias("accounts")
     )
@@ -182,10 +192,9 @@ GROUP BY channel
 
 def strict_policy_validation(spark: SparkSession, root: str, min_length: int = 12) -> DataFrame:
     """Per channel: attempts passing the default and a longer-minimum policy."""
-    a = distinct_attempts(spark, root)
-    strict = TextPolicy(min_length=min_length)
-    d = is_valid(F.col("candidate"))
-    s = is_valid(F.col("candidate"), strict)
+    text = F.col("candidate")
+    a = judged_attempts(spark, root, default=is_valid(text), strict=is_valid(text, TextPolicy(min_length=min_length)))
+    d, s = F.col("default"), F.col("strict")
     return a.groupBy("channel").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(d).alias("passes_default"),

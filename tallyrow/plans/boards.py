@@ -22,15 +22,13 @@ from pyspark.sql import types as T
 from tallyrow.functions.masks import HEIGHT, KICKS, WIDTH, rotate_clockwise
 from tallyrow.functions.scoring import base_points
 from tallyrow.operators import boards as ops
-from tallyrow.operators.folds import replay_boards, place_in_order
+from tallyrow.operators.folds import place_in_order
 from tallyrow.plans.common import write_table, written
-from tallyrow.session import run_folder
+from tallyrow.session import exists, run_folder
 from tallyrow.sources.tables import read_table
 
 BOARD = "board_id"
 CELL = [BOARD, "row_no", "col_no"]
-# Largest catalog that is broadcast to every task; a bigger one is joined.
-MAX_BROADCAST_CATALOG = 100_000
 
 
 def board_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -119,6 +117,16 @@ def first_fit(spark: SparkSession, root: str) -> DataFrame:
 FIRST_FIT_SQL = f"SELECT request_id, board_id, kick FROM ({_kick_sql()})"
 
 
+def rotated_fit(spark: SparkSession, root: str) -> DataFrame:
+    """First column shift at which the footprint fits after a clockwise quarter turn.
+
+    The turned mask keeps its anchor; whether the unturned one fits plays no role.
+    """
+    turned = F.transform("cells", lambda c: F.struct(c["j"].alias("i"), (F.size("mask") - 1 - c["i"]).alias("j")))
+    req = checked_requests(spark, root).withColumn("cells", turned)
+    return ops.first_fit(req).select("request_id", BOARD, F.col("kick").alias("turn_kick"))
+
+
 def _moves(spark: SparkSession, root: str) -> DataFrame:
     req = checked_requests(spark, root)
     return ops.headroom(ops.first_fit(req))
@@ -321,36 +329,28 @@ FROM s FULL OUTER JOIN lw USING (board_id, row_no, col_no)
 APPLY_UPDATES_SQL = _MERGED_SQL
 
 
-def merge_into_snapshot(spark: SparkSession, table: str, writes: DataFrame) -> DataFrame:
-    """Merge ``writes`` into the snapshot table stored at ``table``, in place.
-
-    The merged rows are checkpointed into the cluster's checkpoint folder
-    before the table is overwritten, so the job never reads the files it is
-    replacing. Re-running with the same writes leaves the table unchanged.
-    """
-    current = spark.read.parquet(table).select(*CELL, "color")
-    merged = ops.apply_updates(current, writes, CELL, "write_seq", "color").drop("last_write_seq")
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _versions(spark: SparkSession, table: str) -> tuple[int, int]:
+    """The last complete version of a versioned table and the last begun one (0: none)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/version=*")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    begun = [int(s.getPath().getName().split("=")[1]) for s in files.globStatus(path) or []]
+    complete = [v for v in begun if exists(spark, f"{table}/version={v}/_SUCCESS")]
+    return max(complete, default=0), max(begun, default=0)
 
 
 def board_snapshot_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Merge the write log into the board snapshot table at ``table``, in place.
+    """Merge the write log into the board snapshot table at ``table``.
 
-    A missing table is first created from the distinct cells of
-    ``board_cells``; an existing one is merged into as it stands, so
-    rerunning with the same writes leaves it unchanged.
+    A missing table starts from the distinct cells of ``board_cells``. Every
+    run writes a new version beside the one that it reads; readers take the
+    last complete one. An interrupted run thus loses nothing, and rerunning
+    with the same writes gives the same cells. Old versions are left in place.
     """
     path = table or f"{run_folder(spark, 'board_snapshot_merge')}/boards"
-    if not _exists(spark, path):
-        write_table(snapshot(spark, root), path)
-    return merge_into_snapshot(spark, path, kept_writes(spark, root))
+    complete, begun = _versions(spark, path)
+    current = spark.read.parquet(f"{path}/version={complete}") if complete else snapshot(spark, root)
+    merged = ops.apply_updates(current.select(*CELL, "color"), kept_writes(spark, root), CELL, "write_seq", "color")
+    return written(spark, merged.drop("last_write_seq"), f"{path}/version={begun + 1}")
 
 
 BOARD_SNAPSHOT_MERGE_SQL = f"SELECT board_id, row_no, col_no, color FROM ({_MERGED_SQL})"
@@ -389,9 +389,8 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
     r1 = rotate_clockwise(F.col("mask"))
     cat = fp.select(F.col("kind").alias("piece"), F.col("mask").alias("r0"), r1.alias("r1"))
     cat = cat.withColumn("r2", rotate_clockwise(F.col("r1"))).withColumn("r3", rotate_clockwise(F.col("r2")))
-    cat = cat.select("piece", F.array("r0", "r1", "r2", "r3").alias("turns"))
-    # The catalog is a small dimension: broadcast it only after checking its size.
-    return F.broadcast(cat) if cat.count() <= MAX_BROADCAST_CATALOG else cat
+    # Spark broadcasts the catalog if its size in bytes allows
+    return cat.select("piece", F.array("r0", "r1", "r2", "r3").alias("turns"))
 
 
 def catalog_mask_check(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -424,16 +423,4 @@ def sequential_placement(spark: SparkSession, root: str) -> DataFrame:
     request that fits nowhere on the snapshot is rejected without entering
     the fold, and the fold only sees the rest.
     """
-    req = ops.first_fit(checked_requests(spark, root))
-    # Raw requests per board bound the pending ones and cost only a scan with a map-side count.
-    sizes = requests(spark, root).groupBy(BOARD).agg(F.count(F.lit(1)).alias("requests"))
-    return place_in_order(req, board_sizes=sizes)
-
-
-def board_replay_with_clears(spark: SparkSession, root: str) -> DataFrame:
-    """Replay each board's writes one at a time in write order, clearing complete rows after each.
-
-    One row per board: writes applied, rows cleared in total, cells left and
-    the final cells (at most 200, so the array is bounded).
-    """
-    return replay_boards(snapshot(spark, root), kept_writes(spark, root))
+    return place_in_order(ops.first_fit(checked_requests(spark, root)))

@@ -175,13 +175,17 @@ def stop_marker_near_misses(spark: SparkSession, root: str) -> DataFrame:
 
 def host_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per terminal and UTC day: lines, sessions, stop commands, empty and null lines."""
-    d = distinct_lines(spark, root)
+    text = F.col("text")
+    d = lines(spark, root).select(
+        "line_id", SESSION, ORDER, "received_at", "host", is_stop(text).alias("stop"), (F.coalesce(F.length(text), F.lit(1)) == 0).alias("empty"),
+        text.isNull().alias("null"), F.xxhash64(text).alias("text"),  # the hash tells copies apart
+    ).distinct()
     return d.groupBy("host", utc_date(F.col("received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct(SESSION).alias("sessions"),
-        F.count_if(is_stop(F.col("text"))).alias("stops"),
-        F.count_if(F.coalesce(F.col("text") == F.lit(""), F.lit(False))).alias("empty_lines"),
-        F.count_if(F.col("text").isNull()).alias("null_lines"),
+        F.count_if("stop").alias("stops"),
+        F.count_if("empty").alias("empty_lines"),
+        F.count_if("null").alias("null_lines"),
     )
 
 

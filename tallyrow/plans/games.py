@@ -53,7 +53,9 @@ def events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_events(spark: SparkSession, root: str) -> DataFrame:
-    return events(spark, root).distinct()
+    """One row per event, without the long ``detail`` (a hash of it tells copies apart)."""
+    e = events(spark, root)
+    return e.withColumn("detail", F.xxhash64("detail")).distinct().drop("detail")
 
 
 # Columns the game scan carries; copies are equal in every column, so dropping
@@ -348,8 +350,8 @@ FROM (SELECT DISTINCT * FROM play_events) WHERE kind IN ('lock', 'top_out') GROU
 def event_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one row per event_id, partitioned by UTC day of ``ts``; reruns replace."""
     path = out or f"{run_folder(spark, 'event_dedup')}/events"
-    clean = distinct_events(spark, root).withColumn("day", utc_date(F.col("ts")))
-    return written(spark, clean.repartition("day"), path, partition_by=("day",)).select(
+    clean = events(spark, root).distinct().withColumn("day", utc_date(F.col("ts")))
+    return written(spark, clean.hint("rebalance", "day"), path, partition_by=("day",)).select(
         "event_id", PLAYER, ORDER, "ts", "received_at", "kind", "lines_cleared", "piece", "client", "detail", "day"
     )
 

@@ -60,3 +60,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     their folders on whatever file system the root names.
     """
     return f"{checkpoint_root(spark)}/tallyrow/{job}/{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -89,14 +89,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` found under ``root``.
 
-    ``root`` may be a folder of many files landing over time (one table per
-    folder) or a folder holding ``<name>.parquet`` beside other tables; the
-    glob filter keeps only this table's files either way. The files per
-    micro-batch can be capped with ``max_files_per_trigger`` or the session
-    setting ``tallyrow.stream.maxFilesPerTrigger``.
+    A table may be one file, a folder ``<name>.parquet`` of part files, or many
+    files ``<name>*.parquet`` landing over time. The files per micro-batch can
+    be capped with ``max_files_per_trigger`` or the session setting
+    ``tallyrow.stream.maxFilesPerTrigger``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     max_files_per_trigger = max_files_per_trigger or spark.conf.get(MAX_FILES_CONF, None)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

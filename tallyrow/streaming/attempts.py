@@ -1,55 +1,42 @@
-"""Streaming password setup: one row per account when its first accepted attempt is known.
+"""Streaming password setup: one row per account with an accepted attempt.
 
-The policy verdict is computed in Spark before the stateful step; attempts
-are then released per account in ``attempt_no`` order (``streaming.keyed``).
-Attempt counters may skip numbers, so each micro-batch is released in
-counter order at its end: the result is exact whenever an account's
-attempts do not arrive out of counter order across micro-batches. Each
-account is emitted at most once, and replayed attempts are ignored.
+The policy verdict is computed as rows arrive, so candidate texts are never
+stored. Accounts touched by a micro-batch are recomputed from their stored
+attempts (``streaming.recompute``), so the result equals the batch job whatever
+the order of arrival.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrow.functions.policy import is_valid
-from tallyrow.plans.attempts import _OUTCOMES_SQL
+from tallyrow.operators.events import first_accepted
+from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks
+from tallyrow.plans.attempts import _OUTCOMES_SQL, ACCOUNT, ORDER
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
-from tallyrow.streaming.keyed import apply_ordered, ordered_release
-from tallyrow.streaming.runner import batch_folder_sink, read_batches, run_available
-
-OUT = "account_id long, attempts long, accepted_attempt_id long, accepted_attempt_no long, accepted_at timestamp"
-COLUMNS = ["account_id", "attempts", "accepted_attempt_id", "accepted_attempt_no", "accepted_at"]
-
+from tallyrow.streaming.recompute import run_recompute
 
-def _step(key, row, count):
-    if not row["ok"]:
-        return None, False
-    at = row["submitted_at"]
-    return {
-        "account_id": key[0], "attempts": count, "accepted_attempt_id": row["attempt_id"],
-        "accepted_attempt_no": row["attempt_no"],
-        "accepted_at": datetime.fromisoformat(at) if isinstance(at, str) else at,
-    }, True
 
-
-def accepted_accounts(sdf: DataFrame) -> DataFrame:
-    rows = sdf.where(F.col("account_id").isNotNull()).select(
-        "account_id", "attempt_no", "attempt_id", "submitted_at", is_valid(F.col("candidate")).alias("ok")
+def accepted_accounts(history: DataFrame) -> DataFrame:
+    """Accounts with their first accepted attempt, from judged attempts."""
+    log = cluster_blocks(history, [ACCOUNT], ORDER, DEFAULT_BLOCK_WIDTH, drop_copies=True)
+    found = first_accepted(log, [ACCOUNT], ORDER, F.col("ok"), carry=("attempt_id", "submitted_at"))
+    return found.where(F.col("accepted_order").isNotNull()).select(
+        ACCOUNT, "attempts", "accepted_attempt_id", F.col("accepted_order").alias("accepted_attempt_no"),
+        F.col("accepted_submitted_at").alias("accepted_at"),
     )
-    return apply_ordered(rows, "account_id", ordered_release(_step, "attempt_no", COLUMNS, contiguous=False), OUT)
 
 
 def password_setup_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Run password setup over the attempt files present; return the emitted accounts."""
+    """Run password setup over the attempt files present; return the accounts set up."""
     base = base or run_folder(spark, "password_setup_stream")
-    out = accepted_accounts(read_stream(spark, root, "pass_attempts"))
-    run_available(out.writeStream.foreachBatch(batch_folder_sink(f"{base}/accounts")), f"{base}/checkpoint")
-    return read_batches(spark, f"{base}/accounts", out.schema)
+    judged = read_stream(spark, root, "pass_attempts").where(F.col(ACCOUNT).isNotNull()).select(
+        ACCOUNT, ORDER, "attempt_id", "submitted_at", is_valid(F.col("candidate")).alias("ok")
+    )
+    return run_recompute(spark, judged, ACCOUNT, accepted_accounts, base)
 
 
 def first_accepted_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Streaming upsert of the cell write log into a board snapshot table.
+"""Streaming upsert of the cell write log into a board snapshot.
 
-The table (partitioned by a bucket of ``board_id``) starts as the distinct
-cells of ``board_cells``. Each micro-batch merges its writes into the
-buckets it touches: per cell the write with the highest ``write_seq`` wins
-over the stored cell, so an older write arriving late never overwrites a
-newer one, and replaying a batch changes nothing.
+The snapshot starts as the distinct cells of ``board_cells``. Each micro-batch
+appends its writes, one per cell, in a folder of its own; the cells are the
+start with the highest ``write_seq`` per cell applied on reading. Nothing that
+is stored is ever replaced by another batch, so a crash loses no cell, and an
+older write that arrives late never hides a newer one.
 """
 
 from __future__ import annotations
@@ -12,47 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.plans.boards import BOARD_SNAPSHOT_MERGE_SQL, CELL, _exists, snapshot
+from tallyrow.operators.boards import apply_updates
+from tallyrow.plans.boards import BOARD_SNAPSHOT_MERGE_SQL, CELL, snapshot
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
-from tallyrow.streaming.recompute import BUCKET, DEFAULT_BUCKETS, bucket_of
-from tallyrow.streaming.runner import run_available
+from tallyrow.streaming.runner import batch_folder_sink, read_batches, run_available
 
 
-def merge_writes(table: DataFrame, writes: DataFrame) -> DataFrame:
-    """Cells of ``table`` (with ``last_write_seq``) after applying ``writes`` by highest write_seq."""
-    stored = table.select(*CELL, F.struct(
-        F.col("last_write_seq").isNotNull().alias("w"), F.col("last_write_seq").alias("o"), F.col("color").alias("v")
-    ).alias("_m"))
-    new = writes.select(*CELL, F.struct(F.lit(True).alias("w"), F.col("write_seq").alias("o"), F.col("color").alias("v")).alias("_m"))
-    best = stored.unionByName(new).groupBy(*CELL).agg(F.max("_m").alias("_m"))
-    return best.select(*CELL, F.col("_m.v").alias("color"), F.col("_m.o").alias("last_write_seq"))
+def latest_writes(writes: DataFrame) -> DataFrame:
+    """The write with the highest ``write_seq`` per cell on the board."""
+    last = F.max(F.struct("write_seq", "color")).alias("last")
+    return writes.where(F.col("row_no") >= 0).groupBy(*CELL).agg(last).select(*CELL, "last.write_seq", "last.color")
 
 
-def writes_stream_merge(spark: SparkSession, root: str, base: str | None = None,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge the write stream into the snapshot table; return the table's cells."""
+def writes_stream_merge(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Apply the write stream to the boards; return their cells."""
     base = base or run_folder(spark, "writes_stream_merge")
-    table = f"{base}/boards"
-    if not _exists(spark, table):
-        start = snapshot(spark, root).withColumn("last_write_seq", F.lit(None).cast("long"))
-        start.withColumn(BUCKET, bucket_of("board_id", buckets)).write.partitionBy(BUCKET).parquet(table)
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        writes = df.distinct().where(F.col("row_no") >= 0).withColumn(BUCKET, bucket_of("board_id", buckets)).persist()
-        # At most ``buckets`` values, so collecting them is bounded.
-        touched = [r[0] for r in writes.select(BUCKET).distinct().collect()]
-        if touched:
-            current = spark.read.parquet(table).where(F.col(BUCKET).isin(touched))
-            merged = merge_writes(current, writes).withColumn(BUCKET, bucket_of("board_id", buckets))
-            # Materialize before overwriting the partitions it was read from.
-            merged = merged.checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).parquet(table))
-        writes.unpersist()
-
-    run_available(read_stream(spark, root, "cell_writes").writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
-    return spark.read.parquet(table).select(*CELL, "color")
+    stream = read_stream(spark, root, "cell_writes")
+    schema = stream.select(*CELL, "write_seq", "color").schema
+    run_available(stream.writeStream.foreachBatch(batch_folder_sink(f"{base}/writes", latest_writes)), f"{base}/checkpoint")
+    writes = read_batches(spark, f"{base}/writes", schema)
+    return apply_updates(snapshot(spark, root), writes, CELL, "write_seq", "color").select(*CELL, "color")
 
 
 # DuckDB statement of the final table, for the tests.

@@ -1,8 +1,8 @@
-"""Streaming echo console: pass each session's lines until its first exact stop command.
+"""Streaming echo console: each session's lines before its first exact stop command.
 
-Lines are released per session in ``line_no`` order (``streaming.keyed``);
-the first exact ``!quit`` closes the session for good, so the stop line and
-every later line never appear, even when they arrive before earlier lines.
+Sessions touched by a micro-batch are recomputed from their stored lines
+(``streaming.recompute``). A stop line that arrives late takes back the lines
+after it, and gaps in ``line_no`` hold nothing up.
 """
 
 from __future__ import annotations
@@ -10,34 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.plans.console import ECHO_CONSOLE_BATCH_SQL, ECHO_PREFIX, STOP_COMMAND
+from tallyrow.operators.events import take_until
+from tallyrow.plans.console import ECHO_CONSOLE_BATCH_SQL, ECHO_PREFIX, ORDER, SESSION, is_stop
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
-from tallyrow.streaming.keyed import apply_ordered, ordered_release
-from tallyrow.streaming.runner import batch_folder_sink, read_batches, run_available
+from tallyrow.streaming.recompute import run_recompute
 
-OUT = "session_id long, line_no long, line_id long, text string"
-COLUMNS = ["session_id", "line_no", "line_id", "text"]
 
-
-def _step(key, row, count):
-    if row["text"] == STOP_COMMAND:
-        return None, True
-    return {"session_id": key[0], "line_no": row["line_no"], "line_id": row["line_id"], "text": row["text"]}, False
-
-
-def echoed_lines(sdf: DataFrame) -> DataFrame:
-    """The stateful stream of lines before each session's first stop."""
-    rows = sdf.select("session_id", "line_no", "line_id", "text")
-    return apply_ordered(rows, "session_id", ordered_release(_step, "line_no", COLUMNS), OUT)
+def echoed_lines(history: DataFrame) -> DataFrame:
+    """Distinct lines before each session's first stop."""
+    return take_until(history, [SESSION], ORDER, is_stop(F.col("text"))).distinct()
 
 
 def echo_console_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Run the echo console over the line files present; return the echoed lines."""
     base = base or run_folder(spark, "echo_console_stream")
-    out = echoed_lines(read_stream(spark, root, "console_lines"))
-    run_available(out.writeStream.foreachBatch(batch_folder_sink(f"{base}/lines")), f"{base}/checkpoint")
-    return read_batches(spark, f"{base}/lines", out.schema)
+    lines = read_stream(spark, root, "console_lines").select(SESSION, ORDER, "line_id", "text")
+    return run_recompute(spark, lines, SESSION, echoed_lines, base)
 
 
 def take_until_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 * ``validate_text_stream``: stateless flags per arriving row, routed to a
   clean and a quarantine sink.
-* ``credential_ingest``: the same after dropping repeated deliveries (state
-  bounded by a watermark on ``submitted_at``; copies share it), without the
-  candidate text in the output.
+* ``credential_ingest``: the same after dropping repeated deliveries, however
+  late they come, without the candidate text in the output.
 * ``violation_summary_stream``: running per-channel audit counts kept in
   the state store and rewritten to a table after each micro-batch.
 
@@ -21,12 +20,11 @@ from tallyrow.functions.policy import FLAGS
 from tallyrow.plans.attempts import VALIDATE_TEXT_SQL, VIOLATION_SUMMARY_SQL
 from tallyrow.operators.text import validate_text
 from tallyrow.operators.text import violation_summary
-from tallyrow.session import run_folder
+from tallyrow.functions.time import utc_date
+from tallyrow.session import exists, run_folder
 from tallyrow.sources.tables import read_stream
-from tallyrow.streaming.runner import batch_folder_sink, read_batches, run_available
+from tallyrow.streaming.runner import read_batches, run_available
 
-# Copies of an attempt arriving further apart than this may both be kept.
-DEDUP_DELAY = "7 days"
 FLAG_COLUMNS = ["is_valid", *FLAGS]
 
 
@@ -55,11 +53,26 @@ def validate_text_stream(spark: SparkSession, root: str, base: str | None = None
 def credential_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Distinct attempts with their verdict and flags, routed to clean and quarantine tables."""
     base = base or run_folder(spark, "credential_ingest")
-    s = read_stream(spark, root, "pass_attempts").withWatermark("submitted_at", DEDUP_DELAY)
-    s = s.dropDuplicates(["attempt_id", "submitted_at"])
-    flagged = validate_text(s, "candidate")
+    table = f"{base}/attempts"
     keep = ["attempt_id", "account_id", "attempt_no", "submitted_at", "channel", *FLAG_COLUMNS]
-    return _routed(spark, flagged, base, keep)
+    day = F.coalesce(utc_date(F.col("submitted_at")).cast("string"), F.lit("none"))
+    judged = validate_text(read_stream(spark, root, "pass_attempts"), "candidate").select(*keep, day.alias("day"))
+
+    def store(df: DataFrame, batch_id: int) -> None:
+        new = df.dropDuplicates(["attempt_id", "submitted_at"])
+        if exists(spark, table):
+            # copies share submitted_at, so only the same days can hold them
+            days = [r["day"] for r in df.select("day").distinct().collect()]
+            known = spark.read.schema(stored).parquet(table).where(F.col("day").isin(days) & (F.col("batch") < batch_id)).select(
+                "day", F.col("attempt_id").alias("_id"), F.col("submitted_at").alias("_at"))
+            same = (new["day"] == known["day"]) & new["attempt_id"].eqNullSafe(known["_id"]) & new["submitted_at"].eqNullSafe(known["_at"])
+            new = new.join(known, same, "left_anti")
+        route = F.when(F.col("is_valid"), "clean").otherwise("quarantine")
+        new.withColumn("route", route).write.mode("overwrite").partitionBy("route", "day").parquet(f"{table}/batch={batch_id}")
+
+    stored = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in judged.schema)}, route string, batch long"
+    run_available(judged.writeStream.foreachBatch(store), f"{base}/checkpoint")
+    return read_batches(spark, table, spark.createDataFrame([], stored).schema).select(*keep)
 
 
 def violation_summary_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

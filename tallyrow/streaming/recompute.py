@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyrow.session import exists
 from tallyrow.streaming.runner import run_available
 
 BUCKET = "_bucket"
@@ -33,11 +34,14 @@ def bucket_of(key: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def latest_versions(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Rows of each key's latest version in a versioned result table."""
-    all_rows = spark.read.parquet(path)
-    newest = all_rows.groupBy(key).agg(F.max(VERSION).alias(VERSION))
-    return all_rows.join(newest, [key, VERSION]).drop(VERSION, BUCKET)
+def latest_versions(spark: SparkSession, raw: str, out: str, key: str) -> DataFrame:
+    """Result rows of the last batch that touched each key.
+
+    The batches come from the stored input, so a key whose latest result has
+    no rows shows none, instead of an older result.
+    """
+    newest = spark.read.parquet(raw).groupBy(key).agg(F.max(VERSION).alias(VERSION))
+    return spark.read.parquet(out).join(newest, [key, VERSION]).drop(VERSION, BUCKET)
 
 
 def run_recompute(
@@ -76,4 +80,6 @@ def run_recompute(
         build(history).write.mode("overwrite").parquet(f"{out}/{VERSION}={batch_id}")
 
     run_available(stream.writeStream.foreachBatch(per_batch), f"{base}/checkpoint")
-    return latest_versions(spark, out, key)
+    if not exists(spark, raw):
+        return build(spark.createDataFrame([], schema))
+    return latest_versions(spark, raw, out, key)

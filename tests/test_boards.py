@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyrow.functions.masks import KICKS, mask_cells, rotate_clockwise
 from tallyrow.operators import boards as ops
-from tallyrow.operators.folds import place_in_order, replay_boards
+from tallyrow.operators.folds import place_in_order
 
 W, H = 3, 4
 OCCUPIED = [(1, 0), (2, 0), (2, 1), (2, 2), (3, 1)]
@@ -109,11 +109,11 @@ def test_sequential_placement_matches_python(spark):
     assert {r["request_id"]: (r["placed"], r["kick"]) for r in folded.collect()} == want
 
 
-def test_hot_board_rounds_match_python(spark):
+def test_many_equal_requests_match_python(spark):
     rnd = random.Random(8)
     shapes = [[[1, 1, 1, 1]], [[1, 1], [1, 1]], [[1]], [[1, 0], [1, 1]]]
     start = {b: {(r, c) for r in range(17, 20) for c in range(10) if rnd.random() < 0.6} for b in range(2)}
-    reqs = {b: [(b * 100 + n, rnd.choice(shapes), rnd.randint(14, 19), rnd.randint(-1, 9)) for n in range(8)]
+    reqs = {b: [(b * 100 + n, rnd.choice(shapes), rnd.randint(17, 18), rnd.randint(3, 5)) for n in range(90)]
             for b in range(2)}
     cells = spark.createDataFrame([(b, r, c, "x") for b, s in start.items() for r, c in s],
                                   "board_id long, row_no int, col_no int, color string")
@@ -123,39 +123,10 @@ def test_hot_board_rounds_match_python(spark):
     want = {}
     for b in reqs:
         want.update(_py_place(start[b], reqs[b]))
-    # Every board above the threshold: placed by parallel rounds instead of the fold.
-    rounds = place_in_order(checked, order=("t", "request_id"), hot_board_requests=0)
+    rounds = place_in_order(checked, order=("t", "request_id"))
     assert {r["request_id"]: (r["placed"], r["kick"]) for r in rounds.collect()} == want
 
 
-def _py_replay(start, writes):
-    grid = dict(start)
-    cleared = 0
-    for _, r, c, color in sorted(writes):
-        grid[(r, c)] = color
-        full = [row for row in range(20) if sum(1 for (rr, _) in grid if rr == row) == 10]
-        if full:
-            grid = {(rr + sum(1 for f in full if f > rr), cc): v for (rr, cc), v in grid.items() if rr not in full}
-            cleared += len(full)
-    return cleared, grid
-
-
-def test_replay_matches_python(spark):
-    rnd = random.Random(5)
-    start = {b: {(r, c): "s" for r in range(15, 20) for c in range(10) if rnd.random() < 0.8} for b in range(4)}
-    writes = {b: [(seq, rnd.randint(10, 19), rnd.randint(0, 9), rnd.choice(["a", None])) for seq in range(60)]
-              for b in range(4)}
-    snap = spark.createDataFrame([(b, r, c, v) for b, g in start.items() for (r, c), v in g.items()],
-                                 "board_id long, row_no int, col_no int, color string")
-    w = spark.createDataFrame([(b, r, c, v, s) for b, ws in writes.items() for s, r, c, v in ws],
-                              "board_id long, row_no int, col_no int, color string, write_seq long")
-    got = {r["board_id"]: (r["writes_applied"], r["rows_cleared"], {(x["row_no"], x["col_no"]): x["color"] for x in r["cells"]})
-           for r in replay_boards(snap, w).collect()}
-    for b in range(4):
-        cleared, grid = _py_replay(start[b], writes[b])
-        assert got[b] == (60, cleared, grid)
-
-
 def test_mask_cells_ignores_null_entries(spark):
     df = spark.createDataFrame([([[None, 1], None, [0, 3]],)], "m array<array<int>>")
     got = df.select(mask_cells(F.col("m")).alias("c")).collect()[0]["c"]

@@ -9,7 +9,7 @@ from tallyrow.plans import attempts, games
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 # Jobs whose per-row or per-board step has no built-in form.
-NEEDS_PYTHON = {"stop_marker_near_misses", "sequential_placement", "board_replay_with_clears"}
+NEEDS_PYTHON = {"stop_marker_near_misses", "sequential_placement"}
 WRITES = {"dedup_attempts", "password_setup_batch", "echo_console_batch", "console_dedup", "game_scoring_batch",
           "event_dedup", "board_snapshot_merge", "board_lock_and_clear", "catalog_mask_check"}
 

@@ -66,10 +66,7 @@ def _run_twice(spark, job, name, order_key, reverse, chunks=4):
 
 
 CASES = [
-    (ingest.validate_text_stream, attempts.validate_text, "pass_attempts", ["attempt_id"], False, False),
-    (ingest.violation_summary_stream, attempts.violation_summary, "pass_attempts", ["attempt_id"], False, False),
-    # Attempt counters may skip numbers, so each account's attempts are delivered in order.
-    (attempt_streams.password_setup_stream, None, "pass_attempts", ["attempt_id"], False, True),
+    (attempt_streams.password_setup_stream, None, "pass_attempts", ["attempt_id"], True, True),
     (console_streams.echo_console_stream, None, "console_lines", ["line_no"], True, True),
     (game_streams.game_scoring_stream, games.session_scored_events, "play_events", ["received_at"], True, True),
     (game_streams.session_summary_stream, games.session_summary, "play_events", ["event_id"], True, True),
@@ -90,9 +87,6 @@ def test_stream_equals_batch(spark, job, batch, name, order_key, reverse, dedup)
                 "session_id", "line_no", "line_id", "text")
     else:
         want = batch(spark, root)
-    if job in (ingest.validate_text_stream, ingest.violation_summary_stream):
-        # Stateless and counting jobs see every row, the replayed file included.
-        return
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
@@ -118,7 +112,18 @@ def test_running_audit_counts_every_delivered_row(spark):
 
 
 def test_credential_ingest_drops_replayed_copies(spark):
-    got = _run_twice(spark, ingest.credential_ingest, "pass_attempts", ["attempt_id"], False)
+    got = _run_twice(spark, ingest.credential_ingest, "pass_attempts", ["attempt_id"], True)
     want = attempts.validate_text(spark, data_root("sf0.001")).distinct()
     assert got.count() == got.select("attempt_id").distinct().count() == want.select("attempt_id").distinct().count()
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+@pytest.mark.parametrize("job,batch,name", [
+    (ingest.validate_text_stream, attempts.validate_text, "pass_attempts"),
+    (console_streams.take_until_stream, None, "console_lines"),
+])
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, job, batch, name):
+    whole = spark.read.parquet(f"{data_root('sf0.001')}/{name}.parquet")
+    whole.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    want = (batch or (lambda s, root: console.take_until(s, root).distinct()))(spark, data_root("sf0.001"))
+    assert want.count() and _rows(job(spark, str(tmp_path)).select(*want.columns)) == _rows(want)
