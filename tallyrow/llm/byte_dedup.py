@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyrow.llm.repeats import KEY, KEY_SCHEMA, anchor_runs, attach, covered, runs_of, with_part
 from tallyrow.llm.suffixes import common_prefixes, suffix_array
-from tallyrow.llm.tables import read
+from tallyrow.llm.tables import read, written
 from tallyrow.llm.words import byte_values, flat_bytes, text_chunks
 
 LENGTH = 100
@@ -148,11 +148,17 @@ def _suffix_matches(stretches: DataFrame, length: int) -> DataFrame:
 
 def _single_matches(stretches: DataFrame, length: int) -> DataFrame:
     """Later copies among single strings, by grouping instead of sorting."""
-    strings = stretches.select(*KEY, "first", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("i"), "bytes")
+    # equal stretches first: only the earliest of them is taken apart
+    place = F.struct("doc_id", "part", "first")
+    stretches = stretches.withColumn("whole", F.sha2("bytes", 256))
+    sources = stretches.groupBy("whole").agg(F.min(place).alias("source"))
+    sourced = stretches.join(sources, "whole")
+    copies = sourced.where(~place.eqNullSafe(F.col("source"))).select(*KEY, "first", (F.col("first") + F.octet_length("bytes") - length).alias("last"))
+    strings = sourced.where(place.eqNullSafe(F.col("source"))).select(*KEY, "first", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("i"), "bytes")
     strings = strings.select(F.sha2(F.expr(f"substring(bytes, i + 1, {length})"), 256).alias("string"), F.struct("doc_id", "part", (F.col("first") + F.col("i")).alias("at")).alias("place"))
-    sources = strings.groupBy("string").agg(F.min("place").alias("source"))
+    sources = strings.groupBy("string").agg(F.min("place").alias("source"), F.max("place").alias("latest")).where("NOT source <=> latest")
     later = strings.join(sources, "string").where("NOT place <=> source")
-    return later.select("place.doc_id", "place.part", F.col("place.at").alias("first"), F.col("place.at").alias("last"))
+    return copies.union(later.select("place.doc_id", "place.part", F.col("place.at").alias("first"), F.col("place.at").alias("last")))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, hot_stretches: int = HOT_STRETCHES) -> DataFrame:
@@ -161,6 +167,7 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, hot_stretches: int =
     anchors = _anchors(docs, length)
     counts = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     repeated = anchors.join(counts, "anchor").select(*KEY, "anchor", "first", "last", (F.col("n") > hot_stretches).alias("hot"))
+    repeated = written(repeated, "repeated-anchors")
     find = lambda hot: _stretches(attach(docs, repeated.where(hot).drop("hot"), "runs", "inner"), length)
     return _suffix_matches(find("NOT hot"), length).union(_single_matches(find("hot"), length))
 

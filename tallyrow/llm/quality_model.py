@@ -36,6 +36,8 @@ CONFIDENT = 0.1
 WEIGHTS = 1 << 17
 #: Score from which a document is kept.
 KEEP_FROM = 0.5
+#: Features whose share of good documents is within this many standard errors of the mean are ignored.
+TELLING = 4.0
 
 METADATA = ("source", "lang", "n_chars")
 
@@ -116,15 +118,30 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(features: Features, good: np.ndarray, steps: int = 80, decay: float = 1e-4) -> np.ndarray:
-    """Logistic regression by gradient steps scaled per weight; both classes weigh the same."""
+def telling(features: Features, good: np.ndarray) -> np.ndarray:
+    """Which features are clearly more common in one class; chance words are not."""
+    owner = np.repeat(good, np.diff(features.starts))
+    n_good, n_bad = max(int(good.sum()), 1), max(int((~good).sum()), 1)
+    in_good = np.bincount(features.places[owner], minlength=WEIGHTS)
+    in_bad = np.bincount(features.places[~owner], minlength=WEIGHTS)
+    share = (in_good + in_bad + 1) / (n_good + n_bad + 2)
+    error = np.sqrt(share * (1 - share) * (1 / n_good + 1 / n_bad))
+    return np.abs(in_good / n_good - in_bad / n_bad) > TELLING * error
+
+
+def train(features: Features, good: np.ndarray, steps: int = 80) -> np.ndarray:
+    """Logistic regression on the telling features; both classes weigh the same."""
     weights, scale, speed = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-8), np.zeros(WEIGHTS)
-    share = min(max(good.mean(), 1e-3), 1 - 1e-3) if len(good) else 0.5
-    balance = np.where(good, 0.5 / share, 0.5 / (1 - share)) / max(len(good), 1)
+    if good.all() or not good.any():
+        return weights
+    used = telling(features, good)
+    balance = np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean())) / len(good)
+    kept = used[features.places]
+    features = Features(features.places[kept], np.concatenate(([0], np.cumsum(kept)))[features.starts])
     sizes = np.diff(features.starts)
     for _ in range(steps):
         error = (_sigmoid(features.scores(weights)) - good) * balance
-        gradient = np.bincount(features.places, weights=np.repeat(error, sizes), minlength=WEIGHTS) + decay * weights / WEIGHTS
+        gradient = np.bincount(features.places, weights=np.repeat(error, sizes), minlength=WEIGHTS)
         speed = 0.9 * speed + 0.1 * gradient
         scale = np.maximum(0.99 * scale, np.abs(gradient))
         weights -= 0.05 * speed / scale
