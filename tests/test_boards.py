@@ -177,3 +177,15 @@ def test_sequential_placement_on_odd_rows_matches_python(spark, odd_root):
             want[r["request_id"]] = (kick is not None, kick)
     got = {r["request_id"]: (r["placed"], r["kick"]) for r in plans.sequential_placement(spark, odd_root).collect()}
     assert got == want
+
+
+def test_turned_footprint_keeps_its_anchor(spark, tmp_path):
+    at = "timestamp'2026-02-02'"
+    bar = "array(array(1, 1, 1, 1))"
+    rows = [(1, 1, 16, 9), (2, 1, 17, 9), (3, 1, 16, 4), (4, 2, 0, 10)]
+    spark.sql(" UNION ALL ".join(
+        f"SELECT {i}L request_id, {b}L board_id, 'I' piece, {bar} mask, {r} anchor_row, {c} anchor_col, {at} requested_at"
+        for i, b, r, c in rows)).write.parquet(str(tmp_path / "piece_requests.parquet"))
+    spark.sql(f"SELECT 1L board_id, 19 row_no, 4 col_no, 'x' color, {at} captured_at").write.parquet(str(tmp_path / "board_cells.parquet"))
+    got = {r["request_id"]: r["turn_kick"] for r in plans.rotated_fit(spark, str(tmp_path)).collect()}
+    assert got == {1: 0, 2: None, 3: -1, 4: -1}
