@@ -74,6 +74,25 @@ def _stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(cut, f"{KEY_SCHEMA}, anchor long, first long, bytes binary")
 
 
+def _different_stretches(docs: DataFrame, length: int) -> DataFrame:
+    """The different stretches of each document in ``runs``, with all places that have them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            for row, runs in enumerate(chunk.column("runs")):
+                text = chunk.column("text")[row].as_py().encode()
+                _, first, last = (runs.values.field(i).to_pylist() for i in range(3))
+                places: dict[bytes, list[int]] = {}
+                for a, b in sorted(set(zip(first, last, strict=True))):
+                    places.setdefault(text[a : b + length], []).append(a)
+                key = pa.array(np.full(len(places), row))
+                yield pa.RecordBatch.from_arrays(
+                    [chunk.column("doc_id").take(key), chunk.column("part").take(key), pa.array(places.values(), pa.list_(pa.int64())), pa.array(places.keys(), pa.binary())],
+                    ["doc_id", "part", "places", "bytes"])
+
+    return docs.mapInArrow(cut, f"{KEY_SCHEMA}, places array<long>, bytes binary")
+
+
 def _later_copies(batch: pa.Table, length: int) -> pa.RecordBatch:
     """Runs of windows in a table of stretches that also start earlier in it."""
     order = np.lexsort([batch.column(c).to_numpy() for c in ("first", "part", "doc_id")] + [~batch.column("doc_id").is_null().to_numpy()])
@@ -149,27 +168,32 @@ def _suffix_matches(stretches: DataFrame, length: int) -> DataFrame:
 def _single_matches(stretches: DataFrame, length: int) -> DataFrame:
     """Later copies among single strings, by grouping instead of sorting."""
     # equal stretches first: only the earliest of them is taken apart
-    place = F.struct("doc_id", "part", "first")
+    place = F.struct("doc_id", "part", F.col("places")[0].alias("at"))
     stretches = stretches.withColumn("whole", F.sha2("bytes", 256))
     sources = stretches.groupBy("whole").agg(F.min(place).alias("source"))
-    sourced = stretches.join(sources, "whole")
-    copies = sourced.where(~place.eqNullSafe(F.col("source"))).select(*KEY, "first", (F.col("first") + F.octet_length("bytes") - length).alias("last"))
-    strings = sourced.where(place.eqNullSafe(F.col("source"))).select(*KEY, "first", F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("i"), "bytes")
+    sourced = stretches.join(sources, "whole").withColumn("is_source", place.eqNullSafe(F.col("source")))
+    later = F.when(F.col("is_source"), F.expr("slice(places, 2, size(places))")).otherwise(F.col("places"))
+    copies = sourced.select(*KEY, later.alias("first"), F.transform(later, lambda at: at + F.octet_length("bytes") - length).alias("last")).where("size(first) > 0")
+    strings = sourced.where("is_source").select(*KEY, F.col("places")[0].alias("first"), F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("i"), "bytes")
     strings = strings.select(F.sha2(F.expr(f"substring(bytes, i + 1, {length})"), 256).alias("string"), F.struct("doc_id", "part", (F.col("first") + F.col("i")).alias("at")).alias("place"))
     sources = strings.groupBy("string").agg(F.min("place").alias("source"), F.max("place").alias("latest")).where("NOT source <=> latest")
-    later = strings.join(sources, "string").where("NOT place <=> source")
-    return copies.union(later.select("place.doc_id", "place.part", F.col("place.at").alias("first"), F.col("place.at").alias("last")))
+    found = strings.join(sources, "string").where("NOT place <=> source")
+    return copies.union(found.select("place.doc_id", "place.part", F.array("place.at").alias("first"), F.array("place.at").alias("last")))
 
 
 def repeated_strings(docs: DataFrame, length: int = LENGTH, hot_stretches: int = HOT_STRETCHES) -> DataFrame:
-    """Runs of window starts (``first`` to ``last``) whose strings also start earlier."""
+    """Runs of window starts whose strings also start earlier.
+
+    A row has the starts of one or more runs in ``first`` and their ends in ``last``.
+    """
     docs = docs.select(*KEY, "text")
     anchors = _anchors(docs, length)
     counts = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     repeated = anchors.join(counts, "anchor").select(*KEY, "anchor", "first", "last", (F.col("n") > hot_stretches).alias("hot"))
     repeated = written(repeated, "repeated-anchors")
-    find = lambda hot: _stretches(attach(docs, repeated.where(hot).drop("hot"), "runs", "inner"), length)
-    return _suffix_matches(find("NOT hot"), length).union(_single_matches(find("hot"), length))
+    runs = lambda hot: attach(docs, repeated.where(hot).drop("hot"), "runs", "inner")
+    sorted_out = _suffix_matches(_stretches(runs("NOT hot"), length), length).select(*KEY, F.array("first").alias("first"), F.array("last").alias("last"))
+    return sorted_out.union(_single_matches(_different_stretches(runs("hot"), length), length))
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, hot_stretches: int = HOT_STRETCHES, characters: bool = False) -> DataFrame:
@@ -191,7 +215,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH, hot_stretches: int = HOT_
                 if not found.is_valid:
                     out.append((len(data), [], data.tobytes()))
                     continue
-                first, last = (found.values.field(i).to_numpy() for i in range(2))
+                first, last = (found.values.field(i).flatten().to_numpy() for i in range(2))
                 gone = covered(first, last, length, len(data))
                 if characters:
                     head = np.flatnonzero(data & 0xC0 != 0x80)  # first bytes of characters
@@ -219,5 +243,5 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def cut_documents(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes seen earlier."""
-    return cut_repeats(read(spark, root, "documents")).select(
+    return cut_repeats(read(spark, root, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
