@@ -6,7 +6,9 @@ returns a prediction for every eligible game or session with ``split`` set to
 ``train`` or ``test``. The hold-out is by player (by session for the console),
 so one player's games never sit on both sides. Only games (sessions) still
 undecided after ``k`` events are eligible: for the others the outcome is
-already known when the prediction would be made.
+already known when the prediction would be made. A game that the log leaves
+open has no outcome yet: it gets a prediction with ``split`` ``open``, and is
+neither trained on nor held out.
 """
 
 from __future__ import annotations
@@ -46,7 +48,10 @@ def game_features(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     outcome = s.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_events"), F.sum("points").alias("final_score"),
         F.bool_or(games.is_kind(games.TOP_OUT)).alias("ended"),
-    ).where(F.col("n_events") > k)
+    )
+    latest = outcome.groupBy(games.PLAYER).agg(F.max("session_no").alias("latest_session"))
+    outcome = outcome.where(F.col("n_events") > k).join(latest, games.PLAYER)
+    is_open = (F.col("session_no") == F.col("latest_session")) & ~F.col("ended")
     early = s.where(F.col("pos") <= k).groupBy(*key).agg(
         F.count(F.lit(1)).cast("double").alias("events"),
         F.sum("units").cast("double").alias("units"),
@@ -58,7 +63,7 @@ def game_features(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
         F.count_if(F.col("kind").isin("move_left", "move_right")).cast("double").alias("moves"),
         ((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1e6).alias("seconds"),
     )
-    return early.join(outcome, key).withColumn("split", split_of(games.PLAYER))
+    return early.join(outcome, key).withColumn("split", F.when(is_open, "open").otherwise(split_of(games.PLAYER)))
 
 
 def _fit_predict(data: DataFrame, features: list[str], model) -> DataFrame:
