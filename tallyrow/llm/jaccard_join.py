@@ -10,7 +10,7 @@ every possible pair meets in a band and none is lost.
 
 Sets that share a signature are candidates, which are verified on their exact
 shingles. In large groups (many near copies of one text) members are compared
-with one hub first; only members that are still in different components are
+with one other first; only members that are still in different components are
 compared further. Links are never all listed, and no component is missed.
 
 Equal sets are one node, known by a 64-bit hash.
@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.llm.components import components
+from tallyrow.llm.components import components, merged
 from tallyrow.llm.tables import read, written
 from tallyrow.llm.words import BLANKS, LOWER, flat_bytes, mix, signed, span_hashes, text_chunks, word_spans
 
@@ -255,15 +255,13 @@ def similar_components(docs: DataFrame, sets: DataFrame, size: int, percent: int
     members = found.where("sign IS NOT NULL").select("sign", F.col("a").alias("node"))
     nodes = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     shingles = written(_shingles_of(docs, sets, nodes, size), "shingles")
-    links = written(_verified(pairs, shingles, percent), "similar")
+    roots = components(_verified(pairs, shingles, percent))
     for closest in (True, False):
-        roots = components(links)
         placed = members.join(roots, "node", "left").select("sign", "node", F.coalesce("root", "node").alias("root"))
         open_groups = placed.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         apart = placed.join(open_groups.select("sign"), "sign").join(shingles.select("node", "sketch", "n"), "node")
-        more = _verified(_still_apart(apart, percent, closest).distinct(), shingles, percent)
-        links = written(links.union(more), "similar")
-    return components(links)
+        roots = merged(roots, _verified(_still_apart(apart, percent, closest).distinct(), shingles, percent))
+    return roots
 
 
 def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
