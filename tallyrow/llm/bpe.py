@@ -36,7 +36,9 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies of this family split text into words.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 120_000
+#: Bytes of text encoded at once; their words take many times as much memory.
+ENCODED_BYTES = 1 << 20
 #: Code points below this are split by a faster pattern with the same classes.
 COMMON = 0x250
 BLANKS = "\t-\r \x85\xa0"
@@ -285,7 +287,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = codec(path)
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, limit=ENCODED_BYTES):
             ids = c.encode_batch(chunk.column("text").to_pylist())
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
