@@ -38,6 +38,8 @@ WEIGHTS = 1 << 17
 KEEP_FROM = 0.5
 #: Features whose share of good documents is within this many standard errors of the mean are ignored.
 TELLING = 4.0
+#: Signs that stand in tables, code and junk more than in prose.
+SIGNS = np.isin(np.arange(256), list(b"#$%&*+/<=>@\\^_`{|}~"))
 
 METADATA = ("source", "lang", "n_chars")
 
@@ -71,7 +73,7 @@ def _named(name: str, values: np.ndarray) -> np.ndarray:
 
 
 def text_features(texts: pa.Array) -> Features:
-    """The distinct words of each row, and rough shares of odd words among them."""
+    """The distinct words of each row, and rough shares of odd words and signs among them."""
     raw, starts = flat_bytes(texts)
     data = LOWER[raw]
     first, end, row = word_spans(data, starts, BLANKS)
@@ -91,6 +93,8 @@ def text_features(texts: pa.Array) -> Features:
         "again": np.append(False, (words[1:] == words[:-1]) & (row[1:] == row[:-1])) if len(words) else np.zeros(0, bool),
     } if len(words) else {}
     shares = [_named(k, np.ceil(10 * np.bincount(row, weights=v, minlength=n) / counts)) for k, v in kinds.items()]
+    signs = np.concatenate(([0], np.cumsum(SIGNS[data])))
+    shares.append(_named("signs", np.ceil(10 * np.minimum((signs[starts[1:]] - signs[starts[:-1]]) / counts, 1))))
     rows = np.arange(n)
     return _pack(np.concatenate([np.searchsorted(starts, begin, side="right") - 1, *([rows] * len(shares)), rows]), np.concatenate([letters, *shares, _named("bias", rows * 0)]), n)
 

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -96,6 +97,12 @@ def test_shards_keep_groups_whole_and_even(spark):
     assert all((r["low"], r["high"]) == (0, r["slots"] - 1) for r in per)
 
 
+def test_signs_glued_to_words_are_seen():
+    texts = pa.array(["of%%% the&&& thoner$$$", "of the thoner"])  # junk made up for the test
+    found = quality_model.text_features(texts)
+    assert set(found.places[: found.starts[1]]) != set(found.places[found.starts[1] :])
+
+
 def test_quality_model_tells_held_out_documents_apart(spark):
     root = data_root("sf0.1")
     docs, labels = (spark.read.parquet(os.path.join(root, f"{t}.parquet")) for t in ("documents", "labels"))
