@@ -3,7 +3,8 @@
 Two classifiers see different sides of a document. One reads its words, the
 other only metadata: source, language, length and the layout of lines. Each
 round both score a pool of unlabelled documents, and what one is most sure of
-becomes a training label for the other. In the end each classifier's output is
+becomes a training label for the other, if labelled documents kept aside bear
+out that it is right. In the end each classifier's output is
 calibrated on labelled documents kept aside, and both are combined.
 
 Good documents are those labelled as of quality and not as toxic.
@@ -30,14 +31,20 @@ from tallyrow.llm.words import BLANKS, LOWER, flat_bytes, mix, span_hashes, text
 MAX_LABELLED = 10_000
 MAX_POOL = 5_000
 ROUNDS = 2
-#: Share of the pool that each classifier labels for the other in a round.
+#: Share of the pool that each classifier labels for the other in a round, at most.
 CONFIDENT = 0.1
+#: Calibrated probability from which a classifier may label a document; wrong labels would spoil the other one.
+SURE = 0.98
 #: Features are hashed into this many weights (a power of two).
-WEIGHTS = 1 << 17
+WEIGHTS = 1 << 20
 #: Score from which a document is kept.
 KEEP_FROM = 0.5
-#: Features whose share of good documents is within this many standard errors of the mean are ignored.
-TELLING = 4.0
+#: Standard errors between the classes at which a feature has half its say.
+HALF_TRUSTED = 4.0
+#: How strongly weights are held near zero.
+PENALTY = 1e-4
+#: Bytes of a word's beginning that are features, too: related words share them.
+BEGINNINGS = (5, 7)
 #: Signs that stand in tables, code and junk more than in prose.
 SIGNS = np.isin(np.arange(256), list(b"#$%&*+/<=>@\\^_`{|}~"))
 
@@ -73,7 +80,7 @@ def _named(name: str, values: np.ndarray) -> np.ndarray:
 
 
 def text_features(texts: pa.Array) -> Features:
-    """The distinct words of each row, and rough shares of odd words and signs among them."""
+    """The distinct words of each row, their beginnings, and rough shares of odd words and signs among them."""
     raw, starts = flat_bytes(texts)
     data = LOWER[raw]
     first, end, row = word_spans(data, starts, BLANKS)
@@ -83,7 +90,12 @@ def text_features(texts: pa.Array) -> Features:
     begin, stop = runs_of(stripped)
     inside = np.searchsorted(starts, begin, side="right") == np.searchsorted(starts, stop - 1, side="right")
     begin, stop = begin[inside], stop[inside]
-    letters = span_hashes(data, begin, stop)
+    owner = np.searchsorted(starts, begin, side="right") - 1
+    parts, owners = [span_hashes(data, begin, stop)], [owner]
+    for size in BEGINNINGS:
+        long = stop - begin >= size
+        parts.append(_named("begin", span_hashes(data, begin[long], begin[long] + size)))
+        owners.append(owner[long])
     n = len(texts)
     counts = np.maximum(np.bincount(row, minlength=n), 1)
     kinds = {
@@ -96,7 +108,7 @@ def text_features(texts: pa.Array) -> Features:
     signs = np.concatenate(([0], np.cumsum(SIGNS[data])))
     shares.append(_named("signs", np.ceil(10 * np.minimum((signs[starts[1:]] - signs[starts[:-1]]) / counts, 1))))
     rows = np.arange(n)
-    return _pack(np.concatenate([np.searchsorted(starts, begin, side="right") - 1, *([rows] * len(shares)), rows]), np.concatenate([letters, *shares, _named("bias", rows * 0)]), n)
+    return _pack(np.concatenate([*owners, *([rows] * len(shares)), rows]), np.concatenate([*parts, *shares, _named("bias", rows * 0)]), n)
 
 
 def metadata_features(batch: pa.RecordBatch) -> Features:
@@ -122,33 +134,49 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling(features: Features, good: np.ndarray) -> np.ndarray:
-    """Which features are clearly more common in one class; chance words are not."""
+def trust(features: Features, good: np.ndarray) -> np.ndarray:
+    """The say of each feature, from 0 to 1: the less clearly its share differs between the classes, the less."""
     owner = np.repeat(good, np.diff(features.starts))
-    n_good, n_bad = max(int(good.sum()), 1), max(int((~good).sum()), 1)
+    n_good, n_bad = int(good.sum()), int((~good).sum())
     in_good = np.bincount(features.places[owner], minlength=WEIGHTS)
     in_bad = np.bincount(features.places[~owner], minlength=WEIGHTS)
     share = (in_good + in_bad + 1) / (n_good + n_bad + 2)
-    error = np.sqrt(share * (1 - share) * (1 / n_good + 1 / n_bad))
-    return np.abs(in_good / n_good - in_bad / n_bad) > TELLING * error
+    errors = (in_good / n_good - in_bad / n_bad) ** 2 / (share * (1 - share) * (1 / n_good + 1 / n_bad))
+    say = errors / (errors + HALF_TRUSTED**2)
+    say[_named("bias", np.zeros(1)) % np.uint64(WEIGHTS)] = 1
+    return say
 
 
-def train(features: Features, good: np.ndarray, steps: int = 80) -> np.ndarray:
-    """Logistic regression on the telling features; both classes weigh the same."""
-    weights, scale, speed = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-8), np.zeros(WEIGHTS)
+def train(features: Features, good: np.ndarray) -> np.ndarray:
+    """Logistic regression with a penalty on large weights; both classes weigh the same.
+
+    Newton's method, whose steps are found by conjugate gradients.
+    """
+    weights = np.zeros(WEIGHTS)
     if good.all() or not good.any():
         return weights
-    used = telling(features, good)
+    used, place = np.unique(features.places, return_inverse=True)
+    say = trust(features, good)[used]
+    compact, sizes = Features(place, features.starts), np.diff(features.starts)
     balance = np.where(good, 0.5 / good.mean(), 0.5 / (1 - good.mean())) / len(good)
-    kept = used[features.places]
-    features = Features(features.places[kept], np.concatenate(([0], np.cumsum(kept)))[features.starts])
-    sizes = np.diff(features.starts)
-    for _ in range(steps):
-        error = (_sigmoid(features.scores(weights)) - good) * balance
-        gradient = np.bincount(features.places, weights=np.repeat(error, sizes), minlength=WEIGHTS)
-        speed = 0.9 * speed + 0.1 * gradient
-        scale = np.maximum(0.99 * scale, np.abs(gradient))
-        weights -= 0.05 * speed / scale
+    per_row = lambda x: compact.scores(say * x)
+    per_place = lambda x: say * np.bincount(place, weights=np.repeat(x, sizes), minlength=len(used))
+    found = np.zeros(len(used))
+    for _ in range(8):
+        p = _sigmoid(per_row(found))
+        curve = np.maximum(p * (1 - p), 1e-4) * balance
+        left = per_place((good - p) * balance) - PENALTY * found
+        way, size = left.copy(), left @ left
+        enough = 1e-3 * size
+        for _ in range(12):
+            if size <= enough:
+                break
+            bent = per_place(curve * per_row(way)) + PENALTY * way
+            step = size / (way @ bent)
+            found, left = found + step * way, left - step * bent
+            before, size = size, left @ left
+            way = left + size / before * way
+    weights[used] = say * found
     return weights
 
 
@@ -200,9 +228,13 @@ def co_train(text: Features, metadata: Features, good: np.ndarray, pool_text: Fe
             break
         share = good[~aside].mean() if (~aside).any() else 0.5
         for view, other in ((0, 1), (1, 0)):
-            order = np.argsort(views[view][1].scores(weights[view]))
+            odds = calibrate(views[view][0].rows(np.flatnonzero(aside)).scores(weights[view])[:, None], good[aside])
+            p = _sigmoid(odds[0] * views[view][1].scores(weights[view]) + odds[1])
+            order = np.argsort(p)
+            order = order[~np.isin(order, list(taught[other]))]
             n_bad, n_good = (int(n_pool * CONFIDENT * s) for s in (1 - share, share))
-            taught[other].update(dict.fromkeys(order[:n_bad].tolist(), False) | dict.fromkeys(order[len(order) - n_good :].tolist(), True))
+            bad, fine = order[p[order] <= 1 - SURE][:n_bad], order[p[order] >= SURE][::-1][:n_good]
+            taught[other].update(dict.fromkeys(bad.tolist(), False) | dict.fromkeys(fine.tolist(), True))
     a, b = text.rows(np.flatnonzero(aside)).scores(weights[0]), metadata.rows(np.flatnonzero(aside)).scores(weights[1])
     held = good[aside]
     text_odds, metadata_odds = calibrate(a[:, None], held), calibrate(b[:, None], held)

@@ -111,4 +111,9 @@ def test_quality_model_tells_held_out_documents_apart(spark):
     good = (F.col("label") == 1) & (F.col("toxic") == 0)
     right = scored.join(labels.withColumnRenamed("quality", "label"), "doc_id").groupBy(good.alias("good")).agg(F.avg((F.col("quality") >= 0.5).cast("int")).alias("kept"))
     kept = {r["good"]: r["kept"] for r in right.collect()}
-    assert kept[True] > 0.97 and kept[False] < 0.4
+    assert kept[True] > 0.97 and kept[False] < 0.05
+    kinds = scored.join(labels.withColumnRenamed("quality", "label"), "doc_id").join(docs.select("doc_id", "text", "lang"), "doc_id")
+    rejected = F.avg((F.col("quality") < 0.5).cast("int"))
+    assert kinds.where(~good & F.col("text").rlike(r"\p{L}[#$%&*]{3}")).agg(rejected).first()[0] > 0.9
+    toxic = {r["lang"]: r["rejected"] for r in kinds.where("toxic = 1").groupBy("lang").agg(rejected.alias("rejected")).collect()}
+    assert min(toxic[lang] for lang in ("de", "en", "fr")) > 0.85
