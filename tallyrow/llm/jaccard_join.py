@@ -11,7 +11,7 @@ every possible pair meets in a band and none is lost.
 Sets that share a signature are candidates, which are verified on their exact
 shingles. In large groups (many near copies of one text) members are compared
 with one other first; only members that are still in different components are
-compared further. Links are never all listed, and no component is missed.
+compared further, block by block in separate tasks. Links are never all listed, and no component is missed.
 
 Equal sets are one node, known by a 64-bit hash.
 """
@@ -36,6 +36,8 @@ SIGNED_BYTES = 4 << 20
 #: Bits of a sketch, and pairs of sketches compared at once.
 SKETCH_BITS = 1024
 COMPARED = 1 << 19
+#: Members of a large group that one task compares with as many others, about.
+BLOCK = 2048
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -258,13 +260,31 @@ def similar_components(docs: DataFrame, sets: DataFrame, size: int, percent: int
     roots = components(_verified(pairs, shingles, percent))
     for closest in (True, False):
         placed = members.join(roots, "node", "left").select("sign", "node", F.coalesce("root", "node").alias("root"))
-        open_groups = placed.groupBy("sign").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        apart = placed.join(open_groups.select("sign"), "sign").join(shingles.select("node", "sketch", "n"), "node")
+        apart = _cells(placed, shingles.select("node", "sketch", "n"))
         roots = merged(roots, _verified(_still_apart(apart, percent, closest).distinct(), shingles, percent))
     return roots
 
 
-def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
+def _cells(placed: DataFrame, sketches: DataFrame, block: int = BLOCK) -> DataFrame:
+    """Groups of several components, dealt into cells (``sign``, ``i``, ``j``) of about two blocks at most.
+
+    Every pair across components has a member outside the group's largest one.
+    Blocks of these members (``asks``) meet all blocks of the group, each in a
+    cell of its own.
+    """
+    parts = placed.groupBy("sign", "root").agg(F.count("*").alias("size"))
+    groups = parts.groupBy("sign").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("members"), F.count("*").alias("parts")).where("parts > 1")
+    dealt = groups.select("sign", F.col("main.root").alias("main"), F.ceil(F.col("members") / block).alias("blocks"), F.ceil((F.col("members") - F.col("main.size")) / block).alias("asking"))
+    members = placed.join(dealt, "sign").join(sketches, "node")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    own = lambda count, seed: F.pmod(F.xxhash64("node", F.lit(seed)), F.col(count))
+    kept = ("sign", "node", "root", "n", "sketch")
+    rest = members.select(*kept, every("asking").alias("i"), own("blocks", 1).alias("j"), F.lit(False).alias("asks"))
+    asking = members.where("root != main").select(*kept, own("asking", 2).alias("i"), every("blocks").alias("j"), F.lit(True).alias("asks"))
+    return rest.union(asking)
+
+
+def _still_apart(cells: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs in one group but in different components that may be similar.
 
     Sketches tell most other pairs apart: two sketches never differ in more
@@ -272,44 +292,41 @@ def _still_apart(groups: DataFrame, percent: int, closest: bool) -> DataFrame:
     only its nearest partner.
     """
 
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        node, root, n = (table.column(c).to_numpy() for c in ("node", "root", "n"))
+    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        sign, node, root, n, asks = (table.column(c).to_numpy() for c in ("sign", "node", "root", "n", "asks"))
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
-        names, kind, counts = np.unique(root, return_inverse=True, return_counts=True)
-        a, b = [node[:0]], [node[:0]]
-        few = np.flatnonzero(kind != np.argmax(counts))  # every pair across components has one of these
-        step = max(1, COMPARED // len(node))
-        for at in range(0, len(few), step):
-            rows = few[at : at + step]
-            differ = sum(np.bitwise_count(sketch[rows, i][:, None] ^ sketch[None, :, i]).astype(np.int64) for i in range(sketch.shape[1]))
-            small, large = np.minimum(n[rows][:, None], n), np.maximum(n[rows][:, None], n)
-            possible = (kind[rows][:, None] != kind) & ((100 + percent) * differ <= (100 - percent) * (small + large)) & (100 * small >= percent * large)
+        asking, rest = np.flatnonzero(asks), np.flatnonzero(~asks)
+        step = max(1, COMPARED // max(len(rest), 1))
+        for at in range(0, len(asking) if len(rest) else 0, step):
+            rows = asking[at : at + step]
+            differ = sum(np.bitwise_count(sketch[rows, i][:, None] ^ sketch[None, rest, i]).astype(np.int64) for i in range(sketch.shape[1]))
+            small, large = np.minimum(n[rows][:, None], n[rest]), np.maximum(n[rows][:, None], n[rest])
+            possible = (root[rows][:, None] != root[rest]) & ((100 + percent) * differ <= (100 - percent) * (small + large)) & (100 * small >= percent * large)
             if closest:
-                nearest = np.where(possible, differ, 1 << 40).argmin(axis=1)
-                chosen = np.flatnonzero(possible[np.arange(len(rows)), nearest])
-                x, y = rows[chosen], nearest[chosen]
+                y = np.where(possible, differ, 1 << 40).argmin(axis=1)
+                x = np.flatnonzero(possible[np.arange(len(rows)), y])
+                y = y[x]
             else:
                 x, y = np.nonzero(possible)
-                x = rows[x]
-            a.append(node[x])
-            b.append(node[y])
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (sign[rows[x]], node[rows[x]], node[rest[y]], differ[x, y])], ["sign", "a", "b", "differ"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
-            sign = held.column("sign").to_numpy()
-            heads = np.flatnonzero(np.append(True, sign[1:] != sign[:-1])) if len(sign) else []
+            keys = np.stack([held.column(c).to_numpy() for c in ("sign", "i", "j")])
+            heads = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if held.num_rows else []
             for x, y in zip(heads[:-1], heads[1:], strict=True):
-                yield compare(held.slice(x, y - x))
+                yield from compare(held.slice(x, y - x))
             held = held.slice(heads[-1]) if len(heads) else None
         if held is not None:
-            yield compare(held)
+            yield from compare(held)
 
-    return groups.repartition("sign").sortWithinPartitions("sign").mapInArrow(run, "a long, b long")
+    found = cells.repartition("sign", "i", "j").sortWithinPartitions("sign", "i", "j").mapInArrow(run, "sign long, a long, b long, differ long")
+    if closest:  # of all blocks
+        found = found.groupBy("sign", "a").agg(F.min(F.struct("differ", "b")).alias("nearest")).select("a", "nearest.b")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:

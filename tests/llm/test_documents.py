@@ -74,6 +74,17 @@ def test_similar_documents_match_all_pairs(spark):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.link_similar(docs).collect()} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_large_groups_are_compared_in_bounded_blocks(spark):
+    root = {node: 0 if node < 600 else node // 3 for node in range(800)}
+    placed = spark.createDataFrame([(7, *x) for x in root.items()] + [(8, 1, 0), (8, 2, 0)], "sign long, node long, root long")
+    cells = {}
+    for r in jaccard_join._cells(placed, placed.where("sign = 7").selectExpr("node", "node AS n", "binary('') AS sketch"), block=50).collect():
+        cells.setdefault((r["sign"], r["i"], r["j"]), ([], []))[r["asks"]].append(r["node"])
+    assert max(len(rest) + len(asking) for rest, asking in cells.values()) < 200
+    met = {frozenset((x, y)) for rest, asking in cells.values() for x in asking for y in rest}
+    assert all(frozenset((x, y)) in met for x in root for y in range(x) if root[x] != root[y])
+
+
 def test_rules_measure_and_judge(spark):
     texts = [None, "", "a b c a b c", "x\nx\n\n y", "# | $", "fine words " * 3 + " ".join(f"word{i}" for i in range(60))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
