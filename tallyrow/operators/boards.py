@@ -29,14 +29,19 @@ from tallyrow.functions.masks import (
 )
 
 BOARD = "board_id"
+#: Bits that a bitmap of one row or column can use.
+MAX_SIDE = 31
 
 
 def board_profile(cells: DataFrame, width: int = WIDTH, height: int = HEIGHT) -> DataFrame:
     """Per board: ``col_bits`` (array of ``width`` ints) and ``row_bits`` (``height`` ints).
 
     ``cells`` has ``board_id``, ``row_no``, ``col_no``; cells outside the
-    board are ignored. Repeated rows change nothing (bitwise or).
+    board are ignored. Repeated rows change nothing (bitwise or). A bitmap
+    holds 31 rows or columns; ``tallyrow.operators.slots`` takes any size.
     """
+    if max(width, height) > MAX_SIDE:
+        raise ValueError(f"boards have at most {MAX_SIDE} rows and columns; use tallyrow.operators.slots for larger tables")
     inside = cells.where(
         F.col("row_no").between(0, height - 1) & F.col("col_no").between(0, width - 1)
     ).select(BOARD, "row_no", "col_no")

@@ -134,6 +134,29 @@ def running_sums(
     return out
 
 
+def next_values(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    value: Column,
+    name: str,
+    block_width: int = DEFAULT_BLOCK_WIDTH,
+) -> DataFrame:
+    """Add ``name``: ``value`` of the key's next row in order, null on its last row.
+
+    ``value`` must not be null; a struct can hold several columns and nulls.
+    The last row of a block takes the first value of the key's next block,
+    from a table with one row per block.
+    """
+    d = df if BLOCK in df.columns else cluster_blocks(df, keys, order, block_width)
+    d = d.withColumn("_value", value)
+    local = d.withColumn("_next", F.lead("_value").over(Window.partitionBy(*keys, BLOCK).orderBy(order)))
+    heads = d.groupBy(*keys, BLOCK).agg(F.min_by("_value", order).alias("_head")).repartition(*keys)
+    after = heads.select(*keys, BLOCK, F.lead("_head").over(Window.partitionBy(*keys).orderBy(BLOCK)).alias("_after"))
+    joined = local.join(after, [*keys, BLOCK], "left")
+    return joined.select(*df.columns, *([] if BLOCK in df.columns else [BLOCK]), F.coalesce("_next", "_after").alias(name))
+
+
 def plain_running_sums(
     df: DataFrame,
     keys: Sequence[str],

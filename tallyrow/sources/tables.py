@@ -65,6 +65,25 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("write_seq", T.LongType()),
         T.StructField("written_at", T.TimestampType()),
     ]),
+    "game_locks": T.StructType([
+        T.StructField("lock_id", T.LongType()),
+        T.StructField("game_id", T.LongType()),
+        T.StructField("move_no", T.LongType()),
+        T.StructField("locked_at", T.TimestampType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("piece", T.StringType()),
+        T.StructField("lines_cleared", T.IntegerType()),
+        T.StructField("stack_height", T.IntegerType()),
+        T.StructField("holes", T.IntegerType()),
+    ]),
+    "lineitem": T.StructType([
+        T.StructField("l_orderkey", T.LongType()),
+        T.StructField("l_linenumber", T.IntegerType()),
+        T.StructField("l_suppkey", T.LongType()),
+        T.StructField("l_quantity", T.DoubleType()),
+        T.StructField("l_linestatus", T.StringType()),
+        T.StructField("l_shipdate", T.TimestampNTZType()),
+    ]),
     "footprints": T.StructType([
         T.StructField("kind", T.StringType()),
         T.StructField("mask", MASK),

@@ -1,9 +1,9 @@
 """Streaming password setup: one row per account with an accepted attempt.
 
 The policy verdict is computed as rows arrive, so candidate texts are never
-stored. Accounts touched by a micro-batch are recomputed from their stored
-attempts (``streaming.recompute``), so the result equals the batch job whatever
-the order of arrival.
+stored. Attempts behind an account's first accepted one never matter again, so
+each account's log ends there (``streaming.prefixes``), and the result equals
+the batch job whatever the order of arrival.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks
 from tallyrow.plans.attempts import _OUTCOMES_SQL, ACCOUNT, ORDER
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
-from tallyrow.streaming.recompute import run_recompute
+from tallyrow.streaming.prefixes import run_prefixes
 
 
 def accepted_accounts(history: DataFrame) -> DataFrame:
-    """Accounts with their first accepted attempt, from judged attempts."""
+    """Accounts with their first accepted attempt, from judged attempts up to it."""
     log = cluster_blocks(history, [ACCOUNT], ORDER, DEFAULT_BLOCK_WIDTH, drop_copies=True)
     found = first_accepted(log, [ACCOUNT], ORDER, F.col("ok"), carry=("attempt_id", "submitted_at"))
     return found.where(F.col("accepted_order").isNotNull()).select(
@@ -36,7 +36,7 @@ def password_setup_stream(spark: SparkSession, root: str, base: str | None = Non
     judged = read_stream(spark, root, "pass_attempts").where(F.col(ACCOUNT).isNotNull()).select(
         ACCOUNT, ORDER, "attempt_id", "submitted_at", is_valid(F.col("candidate")).alias("ok")
     )
-    return run_recompute(spark, judged, ACCOUNT, accepted_accounts, base)
+    return accepted_accounts(run_prefixes(spark, judged, ACCOUNT, ORDER, F.col("ok"), base))
 
 
 def first_accepted_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

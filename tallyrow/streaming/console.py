@@ -1,8 +1,7 @@
 """Streaming echo console: each session's lines before its first exact stop command.
 
-Sessions touched by a micro-batch are recomputed from their stored lines
-(``streaming.recompute``). A stop line that arrives late takes back the lines
-after it, and gaps in ``line_no`` hold nothing up.
+Lines are only appended (``streaming.prefixes``). A stop line that arrives late
+takes back the lines after it, and gaps in ``line_no`` hold nothing up.
 """
 
 from __future__ import annotations
@@ -10,23 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.operators.events import take_until
 from tallyrow.plans.console import ECHO_CONSOLE_BATCH_SQL, ECHO_PREFIX, ORDER, SESSION, is_stop
 from tallyrow.session import run_folder
 from tallyrow.sources.tables import read_stream
-from tallyrow.streaming.recompute import run_recompute
-
-
-def echoed_lines(history: DataFrame) -> DataFrame:
-    """Distinct lines before each session's first stop."""
-    return take_until(history, [SESSION], ORDER, is_stop(F.col("text"))).distinct()
+from tallyrow.streaming.prefixes import run_prefixes
 
 
 def echo_console_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Run the echo console over the line files present; return the echoed lines."""
     base = base or run_folder(spark, "echo_console_stream")
     lines = read_stream(spark, root, "console_lines").select(SESSION, ORDER, "line_id", "text")
-    return run_recompute(spark, lines, SESSION, echoed_lines, base)
+    stop = is_stop(F.col("text"))
+    upto_stop = run_prefixes(spark, lines, SESSION, ORDER, stop, base)
+    return upto_stop.where(~F.coalesce(stop, F.lit(False)))
 
 
 def take_until_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

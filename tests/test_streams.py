@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyrow.plans import attempts, boards, console, games
-from tallyrow.sources.tables import MAX_FILES_CONF
+from tallyrow.sources.tables import MAX_FILES_CONF, SCHEMAS
 from tallyrow.streaming import attempts as attempt_streams
 from tallyrow.streaming import boards as board_streams
 from tallyrow.streaming import console as console_streams
@@ -90,6 +90,24 @@ def test_stream_equals_batch(spark, job, batch, name, order_key, reverse, dedup)
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
+def test_a_batch_scores_only_the_games_it_can_change(spark, tmp_path):
+    """Rows arrive as game 2, then its end, then a late restart inside game 1."""
+    now = "timestamp'2026-02-02'"
+    first = [(i, 7, i, "restart" if i in (10, 20) else "lock", 1) for i in range(5, 25)] + [(90, 8, 1, "lock", 4)]
+    batches = [first, [(25, 7, 25, "top_out", None), (26, 7, 26, "lock", 4)], [(15, 7, 15, "restart", None), (12, 7, 12, "lock", 1)]]
+    landing, base, spans = tmp_path / "in", str(tmp_path / "out"), []
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame([r for r in rows if i or r[0] != 15], "event_id long, player_id long, seq long, kind string, lines_cleared int")
+        df = df.selectExpr("event_id", "player_id", "seq", f"{now} ts", f"{now} received_at", "kind", "lines_cleared", "'I' piece", "'c' client", "'' detail")
+        df.coalesce(1).write.parquet(str(landing / f"play_events-{i}.parquet"))
+        got = game_streams.game_scoring_stream(spark, str(landing), base)
+        done = spark.read.parquet(f"{base}/result").where(f"batch = {i} AND player_id = 7").agg({"seq": "min"}).first()[0]
+        spans.append(done)
+        everything = spark.read.schema(SCHEMAS["play_events"]).parquet(*(str(landing / f"play_events-{j}.parquet") for j in range(i + 1)))
+        assert _rows(got) == _rows(games.scored_of(everything).select(*got.columns))
+    assert spans == [5, 20, 10]
+
+
 def test_stateless_streams_count_every_row(spark):
     got = _run_twice(spark, ingest.validate_text_stream, "pass_attempts", ["attempt_id"], False)
     want = attempts.validate_text(spark, data_root("sf0.001"))
@@ -102,8 +120,6 @@ def test_running_audit_counts_every_delivered_row(spark):
     from pyspark.sql import functions as F
 
     from tallyrow.operators.text import violation_summary
-    from tallyrow.sources.tables import SCHEMAS
-
     got = _run_twice(spark, ingest.violation_summary_stream, "pass_attempts", ["attempt_id"], False)
     landed = spark.read.schema(SCHEMAS["pass_attempts"]).parquet(LANDED["violation_summary_stream"] + "/pass_attempts-*.parquet")
     want = violation_summary(landed, "candidate", by=["channel"])
