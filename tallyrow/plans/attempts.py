@@ -42,11 +42,6 @@ def attempts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "pass_attempts")
 
 
-def distinct_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per attempt; copies are equal in every column."""
-    return attempts(spark, root).distinct()
-
-
 def judged_attempts(spark: SparkSession, root: str, **verdicts: Column) -> DataFrame:
     """One row per attempt with the given verdicts instead of its candidate text.
 
@@ -117,8 +112,8 @@ GROUP BY channel
 
 def rule_combination_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct attempts and accounts per exact combination of broken rules."""
-    a = distinct_attempts(spark, root)
-    return a.groupBy(broken_rules(F.col("candidate")).alias("broken")).agg(
+    a = judged_attempts(spark, root, broken=broken_rules(F.col("candidate")))
+    return a.groupBy("broken").agg(
         F.count_distinct("attempt_id").alias("attempts"),
         F.count_distinct(ACCOUNT).alias("accounts"),
     )
@@ -265,11 +260,8 @@ def password_setup_batch(spark: SparkSession, root: str, out: str | None = None,
     """
     base = out or run_folder(spark, "password_setup_batch")
     flags = policy_flags(F.col("candidate"))
-    verdicts = distinct_attempts(spark, root).select(
-        "attempt_id", ACCOUNT, ORDER, "submitted_at", "channel",
-        is_valid(F.col("candidate")).alias("accepted"), *[flags[n].alias(n) for n in FLAGS],
-    )
-    written(spark, verdicts, f"{base}/verdicts")
+    verdicts = judged_attempts(spark, root, accepted=is_valid(F.col("candidate")), **{n: flags[n] for n in FLAGS})
+    written(spark, verdicts.drop("_text"), f"{base}/verdicts")
     o = account_outcomes(spark, root, block_width).select(
         ACCOUNT, "attempts",
         F.col("accepted_attempt_id"),

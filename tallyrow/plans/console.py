@@ -30,6 +30,8 @@ STOP_COMMAND = "!quit"
 ECHO_PREFIX = "출력된 문장: "
 # Rule printed after every echoed line: 30 hyphens.
 RULE = "-" * 30
+# White space of any kind, as the inside of a regex class.
+BLANKS = r"\p{Z}\s\x1c-\x1f\x85"
 
 
 def is_stop(text: Column) -> Column:
@@ -58,15 +60,14 @@ USING (session_id) WHERE f.s IS NULL OR l.line_no < f.s
 """
 
 
-def scanned_lines(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH,
-                  keep_text: bool = False) -> DataFrame:
+def scanned_lines(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Distinct lines with ``stop`` and ``stops_so_far`` (stops at or before the line).
 
-    The stop test runs before the shuffle; the text (up to tens of KB) is
-    carried along only when ``keep_text``.
+    The stop test runs before the shuffle, so the text (up to tens of KB) is
+    not carried along.
     """
     cols = ["line_id", SESSION, ORDER, "received_at", is_stop(F.col("text")).alias("stop")]
-    log = lines(spark, root).select(*cols, *(["text"] if keep_text else []))
+    log = lines(spark, root).select(*cols)
     log = cluster_blocks(log, [SESSION], ORDER, block_width, drop_copies=True)
     return running_sums(log, [SESSION], ORDER, {"stops_so_far": F.col("stop")}, block_width=block_width)
 
@@ -130,10 +131,10 @@ def echo_console_batch(spark: SparkSession, root: str, out: str | None = None) -
     (whether each session ended with the stop command).
     """
     base = out or run_folder(spark, "echo_console_batch")
-    s = scanned_lines(spark, root, keep_text=True)
-    kept = s.where(_before_stop()).select(
-        SESSION, ORDER, "line_id", F.concat(F.lit(ECHO_PREFIX), F.col("text")).alias("echo")
-    )
+    stop = is_stop(F.col("text"))
+    # copies are dropped last, when the lines after a stop are gone
+    before = take_until_op(lines(spark, root).select(SESSION, ORDER, "line_id", "text"), [SESSION], ORDER, stop).distinct()
+    kept = before.select(SESSION, ORDER, "line_id", F.concat(F.lit(ECHO_PREFIX), F.col("text")).alias("echo"))
     echoed = written(spark, kept, f"{base}/echo")
     transcript = echoed.select(
         SESSION, ORDER, F.explode(F.array(
@@ -142,7 +143,7 @@ def echo_console_batch(spark: SparkSession, root: str, out: str | None = None) -
         )).alias("_t")
     ).select(SESSION, ORDER, "_t.part", "_t.line")
     written(spark, transcript, f"{base}/transcript")
-    sessions = s.groupBy(SESSION).agg(F.bool_or("stop").alias("stopped"))
+    sessions = lines(spark, root).groupBy(SESSION).agg(F.bool_or(stop).alias("stopped"))
     written(spark, sessions, f"{base}/sessions")
     return echoed
 
@@ -160,8 +161,11 @@ def stop_marker_near_misses(spark: SparkSession, root: str) -> DataFrame:
 
     The Unicode folding runs once per distinct text in an Arrow-batched
     pandas UDF, since Spark has no NFKC function; counting stays in Spark.
+    Folding never shortens a text but for the blanks around it, so longer lines
+    are dropped before anything is shuffled.
     """
-    d = distinct_lines(spark, root).where(F.col("text").isNotNull())
+    short = F.col("text").rlike(rf"\A[{BLANKS}]*[^{BLANKS}]{{1,{len(STOP_COMMAND)}}}[{BLANKS}]*\z")
+    d = lines(spark, root).where(short).distinct()
     texts = d.select("text").distinct().where(F.col("text") != F.lit(STOP_COMMAND))
     misses = texts.where(nfkc_fold(F.col("text")) == F.lit(STOP_COMMAND))
     last_stop = d.groupBy(SESSION).agg(F.max(F.when(is_stop(F.col("text")), F.col(ORDER))).alias("_last_stop"))

@@ -1,14 +1,17 @@
-"""Models learned from the logs with Spark MLlib (distributed training, one row per game or session).
-
-Each job builds features from the first ``k`` live events of a game (or the
-first ``k`` lines of a console session), trains on about 80% of the keys, and
-returns a prediction for every eligible game or session with ``split`` set to
-``train`` or ``test``. The hold-out is by player (by session for the console),
-so one player's games never sit on both sides. Only games (sessions) still
-undecided after ``k`` events are eligible: for the others the outcome is
-already known when the prediction would be made. A game that the log leaves
-open has no outcome yet: it gets a prediction with ``split`` ``open``, and is
-neither trained on nor held out.
+"""Models learned from the logs with Spark MLlib (distributed training, one row per game or visit).
+
+Each job builds features from the first ``k`` rows of a game (or of a console
+visit), trains on about 80% of the keys, and returns a prediction for every
+eligible one with ``split`` set to ``train`` or ``test``. Only games (visits)
+still going after ``k`` rows are eligible: for the others the outcome is already
+known when the prediction would be made. A game that the log leaves open has no
+outcome yet: it gets a prediction with ``split`` ``open``, and is neither
+trained on nor held out.
+
+How a game ends is learned from whole-game telemetry (``game_locks``), which
+tells how the stack stands after every lock, and how a visit ends from
+``console_visits``. The score forecast uses the game events (``play_events``); its
+hold-out is by player, so one player's games never sit on both sides.
 """
 
 from __future__ import annotations
@@ -20,9 +23,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks, running_sums
+from tallyrow.functions.time import seconds_between
+from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH
 from tallyrow.plans import console, games
 from tallyrow.session import checkpoint_root
+from tallyrow.sources.tables import read_table
 
 HOLD_OUT_BUCKETS = 5
 
@@ -80,12 +85,41 @@ def _fit_predict(data: DataFrame, features: list[str], model) -> DataFrame:
     return fitted.transform(assembled)
 
 
+def _first_rows(spark: SparkSession, root: str, table: str, columns: list[str], number: str, k: int) -> DataFrame:
+    """Distinct rows 1 to ``k`` of every game or visit; ``number`` counts them without gaps."""
+    return read_table(spark, root, table).where(F.col(number) <= k).select(*columns).distinct()
+
+
+STACK_FEATURES = ["height", "holes", "mean_height", "mean_holes", "new_holes", "lines", "clears", "seconds"]
+
+
+def stack_features(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """Per game with more than ``k`` locks: how the stack stands after the first ``k``, and the game's outcome."""
+    locks = read_table(spark, root, "game_locks")
+    last = F.max(F.struct("move_no", "kind"))
+    outcome = locks.groupBy("game_id").agg(last.alias("_last")).where(F.col("_last.move_no") > k).select("game_id", F.col("_last.kind").alias("end"))
+
+    def known(column: str, upto: int = k) -> Column:
+        """The column's latest value that is not null, up to a lock."""
+        found = F.when(F.col(column).isNotNull() & (F.col("move_no") <= upto), F.struct("move_no", F.col(column).alias("value")))
+        return F.coalesce(F.max(found)["value"], F.lit(0)).cast("double")
+
+    rows = _first_rows(spark, root, "game_locks", ["game_id", "move_no", "locked_at", "lines_cleared", "stack_height", "holes"], "move_no", k)
+    early = rows.groupBy("game_id").agg(
+        known("stack_height").alias("height"), known("holes").alias("holes"),
+        F.coalesce(F.avg("stack_height"), F.lit(0.0)).alias("mean_height"), F.coalesce(F.avg("holes"), F.lit(0.0)).alias("mean_holes"),
+        (known("holes") - known("holes", k // 2)).alias("new_holes"),
+        F.sum("lines_cleared").cast("double").alias("lines"), F.count_if(F.col("lines_cleared") > 0).cast("double").alias("clears"),
+        seconds_between(F.max("locked_at"), F.min("locked_at")).alias("seconds"))
+    split = F.when(F.col("end").isin("top_out", "quit"), split_of("game_id")).otherwise(F.lit("open"))
+    return early.join(outcome, "game_id").withColumn("split", split)
+
+
 def game_end_prediction(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """Probability that a game still running after ``k`` live events ends in a top-out."""
-    data = game_features(spark, root, k).withColumn("label", F.col("ended").cast("double"))
-    pred = _fit_predict(data, GAME_FEATURES, LogisticRegression(maxIter=100, regParam=0.01))
-    return pred.select(games.PLAYER, "session_no", "split",
-                       vector_to_array("probability")[1].alias("p_top_out"), "ended")
+    """Probability that a game still running after ``k`` locks ends in a top-out."""
+    data = stack_features(spark, root, k).withColumn("ended", F.col("end") == "top_out").withColumn("label", F.col("ended").cast("double"))
+    pred = _fit_predict(data, STACK_FEATURES, LogisticRegression(maxIter=100, regParam=0.01))
+    return pred.select("game_id", "split", vector_to_array("probability")[1].alias("p_top_out"), "ended")
 
 
 def game_score_forecast(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -96,38 +130,31 @@ def game_score_forecast(spark: SparkSession, root: str, k: int = 20) -> DataFram
                        F.col("prediction").alias("predicted_score"), "final_score")
 
 
-SESSION_FEATURES = ["lines", "empty", "nulls", "mean_length", "digit_lines", "hangul_lines", "bang_lines", "lookalikes"]
+VISIT_FEATURES = ["mean_length", "last_length", "empty", "nulls", "commands", "helps", "lookalikes", "seconds"]
 
 
-def session_features(spark: SparkSession, root: str, k: int = 5,
-                     block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
-    """Per console session with no stop in its first ``k`` lines: features of those lines, and the outcome."""
+def visit_features(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Per console visit with more than ``k`` lines: features of the first ``k``, and how it ended."""
     text = F.col("text")
-    rows = console.lines(spark, root).select(
-        "line_id", console.SESSION, console.ORDER, "text", console.is_stop(text).alias("stop"))
-    log = cluster_blocks(rows, [console.SESSION], console.ORDER, block_width, drop_copies=True)
-    s = running_sums(log, [console.SESSION], console.ORDER, {"pos": F.lit(1), "stops": F.col("stop")},
-                     block_width=block_width)
-    outcome = s.groupBy(console.SESSION).agg(
-        F.bool_or("stop").alias("stopped"), F.count(F.lit(1)).alias("n_lines"),
-        F.max(F.when(F.col("pos") == k, F.col("stops"))).alias("stops_by_k"),
-    ).where((F.col("n_lines") > k) & (F.col("stops_by_k") == 0))
+    visits = read_table(spark, root, "console_visits")
+    outcome = visits.groupBy("visit_id").agg(F.max("entry_no").alias("n_lines"), F.bool_or(F.coalesce(console.is_stop(text), F.lit(False))).alias("stopped")).where(F.col("n_lines") > k)
+    length = F.coalesce(F.length(text), F.lit(0))
+    rows = _first_rows(spark, root, "console_visits", ["visit_id", "entry_no", "typed_at", "text"], "entry_no", k)
     folded = F.lower(F.trim(text))
-    early = s.where(F.col("pos") <= k).groupBy(console.SESSION).agg(
-        F.count(F.lit(1)).cast("double").alias("lines"),
+    early = rows.groupBy("visit_id").agg(
+        F.avg(F.log1p(length)).alias("mean_length"),
+        F.max(F.struct("entry_no", F.log1p(length).alias("value")))["value"].alias("last_length"),
         F.count_if(text == "").cast("double").alias("empty"),
         F.count_if(text.isNull()).cast("double").alias("nulls"),
-        F.coalesce(F.avg(F.length(text)), F.lit(0.0)).alias("mean_length"),
-        F.count_if(text.rlike("[0-9]")).cast("double").alias("digit_lines"),
-        F.count_if(text.rlike("[\\uAC00-\\uD7A3]")).cast("double").alias("hangul_lines"),
-        F.count_if(text.startswith("!")).cast("double").alias("bang_lines"),
-        F.count_if((folded == "!quit") & (text != "!quit")).cast("double").alias("lookalikes"),
-    )
-    return early.join(outcome, console.SESSION).withColumn("split", split_of(console.SESSION))
+        F.count_if(text.startswith("!")).cast("double").alias("commands"),
+        F.count_if(text == "!help").cast("double").alias("helps"),
+        F.count_if(folded.isin("!quit", "quit")).cast("double").alias("lookalikes"),
+        F.log1p(F.greatest(seconds_between(F.max("typed_at"), F.min("typed_at")), F.lit(0.0))).alias("seconds"))
+    return early.join(outcome, "visit_id").withColumn("split", split_of("visit_id"))
 
 
 def session_quit_prediction(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Probability that a console session still open after ``k`` lines ends with the exact stop command."""
-    data = session_features(spark, root, k).withColumn("label", F.col("stopped").cast("double"))
-    pred = _fit_predict(data, SESSION_FEATURES, LogisticRegression(maxIter=100, regParam=0.01))
-    return pred.select(console.SESSION, "split", vector_to_array("probability")[1].alias("p_stop"), "stopped")
+    """Probability that a console visit still going after ``k`` lines ends with the exact stop command."""
+    data = visit_features(spark, root, k).withColumn("label", F.col("stopped").cast("double"))
+    pred = _fit_predict(data, VISIT_FEATURES, LogisticRegression(maxIter=100, regParam=0.01))
+    return pred.select("visit_id", "split", vector_to_array("probability")[1].alias("p_stop"), "stopped")

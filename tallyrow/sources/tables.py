@@ -76,6 +76,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("stack_height", T.IntegerType()),
         T.StructField("holes", T.IntegerType()),
     ]),
+    "console_visits": T.StructType([
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("visit_id", T.LongType()),
+        T.StructField("entry_no", T.LongType()),
+        T.StructField("typed_at", T.TimestampType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("terminal", T.StringType()),
+    ]),
     "lineitem": T.StructType([
         T.StructField("l_orderkey", T.LongType()),
         T.StructField("l_linenumber", T.IntegerType()),

@@ -111,23 +111,32 @@ def test_failing_accounts_estimate(spark, sf001):
     _within(got, exact)
 
 
-def _rotations(m):
-    out = [m]
-    for _ in range(3):
-        m = [list(r) for r in zip(*m[::-1])]
-        out.append(m)
-    return out
+# Every way the catalog's footprints can lie.
+TURNED = {
+    "dot": [[[1]]],
+    "bar2": [[[1, 1]], [[1], [1]]],
+    "bar3": [[[1, 1, 1]], [[1], [1], [1]]],
+    "bar4": [[[1, 1, 1, 1]], [[1], [1], [1], [1]]],
+    "box2": [[[1, 1], [1, 1]]],
+    "corner": [[[1, 0], [1, 1]], [[1, 1], [1, 0]], [[1, 1], [0, 1]], [[0, 1], [1, 1]]],
+    "hook_a": [[[1, 0, 0], [1, 1, 1]], [[1, 1], [1, 0], [1, 0]], [[1, 1, 1], [0, 0, 1]], [[0, 1], [0, 1], [1, 1]]],
+    "hook_b": [[[0, 0, 1], [1, 1, 1]], [[1, 0], [1, 0], [1, 1]], [[1, 1, 1], [1, 0, 0]], [[1, 1], [0, 1], [0, 1]]],
+    "plus": [[[0, 1, 0], [1, 1, 1], [0, 1, 0]]],
+    "skew_a": [[[0, 1, 1], [1, 1, 0]], [[1, 0], [1, 1], [0, 1]]],
+    "skew_b": [[[1, 1, 0], [0, 1, 1]], [[0, 1], [1, 1], [1, 0]]],
+    "tee": [[[0, 1, 0], [1, 1, 1]], [[1, 0], [1, 1], [1, 0]], [[1, 1, 1], [0, 1, 0]], [[0, 1], [1, 1], [0, 1]]],
+}
 
 
 def test_catalog_mask_check_matches_python(spark, sf001):
-    cat = {r["kind"]: _rotations(r["mask"]) for r in _arrow(sf001, "footprints")}
+    assert {r["kind"] for r in _arrow(sf001, "footprints")} == set(TURNED)
     want = {}
     for r in _arrow(sf001, "piece_requests"):
         if r["mask"] is None:
             s = "no_mask"
-        elif r["piece"] not in cat:
+        elif r["piece"] not in TURNED:
             s = "unknown_kind"
-        elif r["mask"] in cat[r["piece"]]:
+        elif r["mask"] in TURNED[r["piece"]]:
             s = "ok"
         else:
             s = "mismatch"
@@ -137,18 +146,21 @@ def test_catalog_mask_check_matches_python(spark, sf001):
     assert {"ok", "mismatch"} <= set(got.values())
 
 
-def test_models_beat_naive_baselines(spark, sf001):
-    end = models.game_end_prediction(spark, sf001)
-    assert end.where((F.col("p_top_out") < 0) | (F.col("p_top_out") > 1)).count() == 0
-    test = end.where("split = 'test'").select(F.col("p_top_out").alias("rawPrediction"), F.col("ended").cast("double").alias("label"))
-    if test.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator().evaluate(test)
-        assert auc >= 0.5
-    # The forecast needs a few hundred held-out games to say anything; sf0.01 has about fifty.
+def _held_out_auc(predictions, probability, outcome):
+    test = predictions.where("split = 'test'").select(F.col(probability).alias("rawPrediction"), F.col(outcome).cast("double").alias("label"))
+    assert test.select("label").distinct().count() == 2 and test.where("rawPrediction NOT BETWEEN 0 AND 1").count() == 0
+    return BinaryClassificationEvaluator().evaluate(test)
+
+
+def test_models_tell_outcomes_apart(spark):
+    """Guessing gives 0.5; the tables at this size hold out a few hundred games and visits."""
+    root = data_root("sf0.1")
+    assert _held_out_auc(models.game_end_prediction(spark, root), "p_top_out", "ended") > 0.75
+    assert _held_out_auc(models.session_quit_prediction(spark, root), "p_stop", "stopped") > 0.7
+
+
+def test_score_forecast_beats_the_mean(spark):
     f = models.game_score_forecast(spark, data_root("sf0.1")).where("split = 'test'").collect()
     mean = sum(r["final_score"] for r in f) / len(f)
     model_err = sum((r["predicted_score"] - r["final_score"]) ** 2 for r in f)
-    naive_err = sum((mean - r["final_score"]) ** 2 for r in f)
-    assert model_err <= naive_err
-    q = models.session_quit_prediction(spark, sf001)
-    assert q.count() > 0 and q.where((F.col("p_stop") < 0) | (F.col("p_stop") > 1)).count() == 0
+    assert model_err < sum((mean - r["final_score"]) ** 2 for r in f)
