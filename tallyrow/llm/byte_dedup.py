@@ -1,11 +1,12 @@
 """Remove byte strings that repeat an earlier one, found with suffix arrays.
 
-1. Anchors (see ``repeats``) tell which stretches of text may repeat; only
-   those are exchanged, grouped by anchor.
+1. Anchors (see ``repeats``) tell which stretches of text may repeat. Stretches
+   that repeat an earlier one whole are known by a hash; only those that
+   share an anchor but differ are exchanged, grouped by anchor.
 2. Each task sorts the suffixes of its stretches by induction and computes
    their common prefixes. Suffixes that share enough bytes are equal strings;
    all but the first source are removed.
-3. An anchor in very many stretches would overload one task. Its strings are
+3. An anchor in very many different stretches would overload one task. Its strings are
    compared one by one through a grouping by hash, which spreads them.
 
 Removed are all bytes inside a string of ``length`` bytes that also starts
@@ -21,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.llm.repeats import KEY, KEY_SCHEMA, anchor_runs, attach, covered, runs_of, with_part
+from tallyrow.llm.repeats import KEY, KEY_SCHEMA, anchor_runs, attach, covered, runs_of, spread, variants, with_part
 from tallyrow.llm.suffixes import common_prefixes, suffix_array
-from tallyrow.llm.tables import read, written
-from tallyrow.llm.words import byte_values, flat_bytes, text_chunks
+from tallyrow.llm.tables import read
+from tallyrow.llm.words import byte_values, flat_bytes, sequence_hashes, signed, text_chunks
 
 LENGTH = 100
 #: Bytes of an anchor; a power of two, well below the length of the strings.
 ANCHOR_BYTES = 32
-#: Anchors in more stretches than this have their strings compared one by one.
+#: Anchors in more different stretches than this have their strings compared one by one.
 HOT_STRETCHES = 10_000
 #: Text that one suffix array holds.
 ARRAY_BYTES = 3 << 19
@@ -43,13 +44,15 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             data, starts = flat_bytes(chunk.column("text"))
-            runs = anchor_runs(byte_values(data), starts, length, ANCHOR_BYTES)
+            items = byte_values(data)
+            runs = anchor_runs(items, starts, length, ANCHOR_BYTES)
+            content = signed(sequence_hashes(items, runs.first, runs.last + length, 1))
             rows = pa.array(runs.row)
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_id").take(rows), chunk.column("part").take(rows), pa.array(runs.anchor), pa.array(runs.first - starts[runs.row]), pa.array(runs.last - starts[runs.row])],
-                ["doc_id", "part", "anchor", "first", "last"])
+                [chunk.column("doc_id").take(rows), chunk.column("part").take(rows), pa.array(runs.anchor), pa.array(content), pa.array(runs.first - starts[runs.row]), pa.array(runs.last - starts[runs.row]), *map(pa.array, spread(runs.anchor))],
+                ["doc_id", "part", "anchor", "content", "first", "last", "before", "many"])
 
-    return docs.mapInArrow(find, f"{KEY_SCHEMA}, anchor long, first long, last long")
+    return docs.mapInArrow(find, f"{KEY_SCHEMA}, anchor long, content long, first long, last long, before int, many boolean")
 
 
 def _stretches(docs: DataFrame, length: int) -> DataFrame:
@@ -187,13 +190,12 @@ def repeated_strings(docs: DataFrame, length: int = LENGTH, hot_stretches: int =
     A row has the starts of one or more runs in ``first`` and their ends in ``last``.
     """
     docs = docs.select(*KEY, "text")
-    anchors = _anchors(docs, length)
-    counts = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = anchors.join(counts, "anchor").select(*KEY, "anchor", "first", "last", (F.col("n") > hot_stretches).alias("hot"))
-    repeated = written(repeated, "repeated-anchors")
-    runs = lambda hot: attach(docs, repeated.where(hot).drop("hot"), "runs", "inner")
+    found = variants(_anchors(docs, length))
+    copies = found.where("copy").select(*KEY, F.array("first").alias("first"), F.array("last").alias("last"))
+    different = found.where("NOT copy").withColumn("hot", F.col("variants") > hot_stretches)
+    runs = lambda which: attach(docs, different.where(which).select(*KEY, "anchor", "first", "last"), "runs", "inner")
     sorted_out = _suffix_matches(_stretches(runs("NOT hot"), length), length).select(*KEY, F.array("first").alias("first"), F.array("last").alias("last"))
-    return sorted_out.union(_single_matches(_different_stretches(runs("hot"), length), length))
+    return copies.union(sorted_out).union(_single_matches(_different_stretches(runs("hot"), length), length))
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH, hot_stretches: int = HOT_STRETCHES, characters: bool = False) -> DataFrame:

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.llm.repeats import KEY, KEY_SCHEMA, anchor_runs, attach, covered, with_part
-from tallyrow.llm.tables import read, written
-from tallyrow.llm.words import BLANKS, _MULTIPLIER, flat_bytes, mix, powers, signed, span_hashes, text_chunks, word_spans
+from tallyrow.llm.repeats import KEY, KEY_SCHEMA, anchor_runs, attach, covered, spread, variants, with_part
+from tallyrow.llm.tables import read
+from tallyrow.llm.words import BLANKS, flat_bytes, sequence_hashes, signed, span_hashes, text_chunks, word_spans
 
 LENGTH = 20
 #: Words of an anchor; a power of two, well below the length of the sequences.
@@ -41,29 +41,18 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(data, first, end), np.searchsorted(row, np.arange(len(texts) + 1))
 
 
-def _sequence_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray, seed: int) -> np.ndarray:
-    """A 64-bit hash of each span of words; spans may overlap."""
-    if not len(first):
-        return np.zeros(0, np.uint64)
-    values = mix(words + np.uint64(seed)) * powers(len(words))
-    sums = np.zeros(len(words) + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    back = powers(len(words), pow(_MULTIPLIER, -1, 1 << 64))
-    return mix((sums[end] - sums[first]) * back[first] + (end - first).astype(np.uint64))
-
-
 def _paths(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words, starts = _hashed_words(chunk.column("text"))
             runs = anchor_runs(words, starts, length, ANCHOR_WORDS)
-            content = _sequence_hashes(words, runs.first, runs.last + length, 1)
+            content = sequence_hashes(words, runs.first, runs.last + length, 1)
             rows, base = pa.array(runs.row), starts[runs.row]
             yield pa.RecordBatch.from_arrays(
-                [chunk.column("doc_id").take(rows), chunk.column("part").take(rows), pa.array(runs.anchor), pa.array(signed(content)), pa.array(runs.first - base), pa.array(runs.last - base)],
-                ["doc_id", "part", "anchor", "words", "first", "last"])
+                [chunk.column("doc_id").take(rows), chunk.column("part").take(rows), pa.array(runs.anchor), pa.array(signed(content)), pa.array(runs.first - base), pa.array(runs.last - base), *map(pa.array, spread(runs.anchor))],
+                ["doc_id", "part", "anchor", "content", "first", "last", "before", "many"])
 
-    return docs.mapInArrow(find, f"{KEY_SCHEMA}, anchor long, words long, first long, last long")
+    return docs.mapInArrow(find, f"{KEY_SCHEMA}, anchor long, content long, first long, last long, before int, many boolean")
 
 
 def _edges(docs: DataFrame, length: int) -> DataFrame:
@@ -80,7 +69,7 @@ def _edges(docs: DataFrame, length: int) -> DataFrame:
             place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + np.repeat(first, sizes)
             row = np.repeat(row, sizes)
             begin = place + starts[row]
-            low, high = (signed(_sequence_hashes(words, begin, begin + length, seed)) for seed in (1, 2))
+            low, high = (signed(sequence_hashes(words, begin, begin + length, seed)) for seed in (1, 2))
             rows = pa.array(row)
             yield pa.RecordBatch.from_arrays(
                 [chunk.column("doc_id").take(rows), chunk.column("part").take(rows), pa.array(low), pa.array(high), pa.array(place)],
@@ -91,16 +80,9 @@ def _edges(docs: DataFrame, length: int) -> DataFrame:
 
 def repeated_sequences(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Runs of window starts (``first`` to ``last``) whose words also start earlier."""
-    paths = _paths(docs, length)
-    counts = paths.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    repeated = written(paths.join(counts, "anchor"), "repeated-paths")
-    place = F.struct("doc_id", "part", "first")
-    size = (F.col("last") - F.col("first")).alias("size")
-    variants = repeated.groupBy("anchor", "words", size).agg(F.min(place).alias("source"))
-    branching = variants.groupBy("anchor").agg((F.count("*") > 1).alias("branches"))
-    sourced = repeated.withColumn("size", size).join(variants, ["anchor", "words", "size"]).withColumn("is_source", place.eqNullSafe(F.col("source")))
-    whole = sourced.where("NOT is_source").select(*KEY, "first", "last")
-    open_paths = sourced.where("is_source").join(branching.where("branches"), "anchor").select(*KEY, "first", "last")
+    paths = variants(_paths(docs, length))
+    whole = paths.where("copy").select(*KEY, "first", "last")
+    open_paths = paths.where("NOT copy").select(*KEY, "first", "last")
     edges = _edges(attach(docs, open_paths, "runs", "inner"), length)
     start = F.struct("doc_id", "part", "place")
     sources = edges.groupBy("low", "high").agg(F.min(start).alias("source"), F.max(start).alias("latest")).where("NOT source <=> latest")

@@ -16,9 +16,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrow.llm.tables import passing, written
 from tallyrow.llm.words import gram_hashes
 
 KEY = ("doc_id", "part")
@@ -72,6 +73,46 @@ def anchor_runs(items: np.ndarray, starts: np.ndarray, window: int, gram: int) -
     return Runs(row[first], first, last, grams[places[first]].view(np.int64))
 
 
+def spread(anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each anchor of a batch stood before in it, and whether it stands there more than once."""
+    order = np.argsort(anchor, kind="stable")
+    ordered = anchor[order]
+    heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(anchor) else order
+    sizes = np.diff(np.append(heads, len(anchor)))
+    before, many = np.empty(len(anchor), np.int32), np.empty(len(anchor), bool)
+    before[order] = np.arange(len(anchor)) - np.repeat(heads, sizes)
+    many[order] = np.repeat(sizes > 1, sizes)
+    return before, many
+
+
+def with_repeated_anchor(runs: DataFrame) -> DataFrame:
+    """The rows of ``runs`` whose ``anchor`` occurs in another row, too.
+
+    ``before`` and ``many`` come from ``spread``. Only the first row of an anchor
+    in each batch has to meet those of other batches; the others are known to
+    repeat and are dealt elsewhere, so a very common anchor does not end up in
+    one task. The table is exchanged once.
+    """
+    met = F.count("*").over(Window.partitionBy("anchor", "before")) > 1
+    return runs.withColumn("_met", met).where("many OR _met").drop("before", "many", "_met")
+
+
+def variants(runs: DataFrame) -> DataFrame:
+    """Rows of repeated anchors that matter, as a written table: ``copy`` marks those that repeat an earlier row whole.
+
+    Rows with the same anchor, ``content`` hash and size hold the same items. The
+    first of them is kept only if its anchor has other ``variants`` to be compared
+    with; elsewhere it repeats nothing.
+    """
+    place = F.struct("doc_id", "part", "first")
+    with passing(with_repeated_anchor(runs), "repeated-anchors") as repeated:
+        sized = repeated.withColumn("size", F.col("last") - F.col("first"))
+        sources = sized.groupBy("anchor", "content", "size").agg(F.min(place).alias("source"))
+        counts = sources.groupBy("anchor").agg(F.count("*").alias("variants"))
+        told = sized.join(sources.join(counts, "anchor"), ["anchor", "content", "size"]).withColumn("copy", ~place.eqNullSafe(F.col("source")))
+        return written(told.where("copy OR variants > 1").select(*KEY, "anchor", "first", "last", "copy", "variants"), "variants", tidy=True)
+
+
 def with_part(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``part`` and ``text``, and all other columns in ``rest``."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrow.session import run_folder
@@ -11,11 +14,41 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+@contextmanager
+def passing(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """``df`` as a written table that is deleted again at the end of the ``with`` block.
+
+    What the block makes of it has to be written by then.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    df.write.parquet(path)
+    tidy_shuffles(spark)
+    yield spark.read.schema(df.schema).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def tidy_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished jobs deleted.
+
+    Spark does that once the JVM has collected the job's plan as garbage; the
+    first collection only lets go of it.
+    """
+    for _ in range(2):
+        spark.sparkContext._jvm.System.gc()
+
+
+def written(df: DataFrame, job: str, tidy: bool = False) -> DataFrame:
     """``df`` written as Parquet to the shared folder and read back.
 
-    Later steps then start from files that survive a lost executor.
+    Later steps then start from files that survive a lost executor. With
+    ``tidy``, the shuffle files behind the finished write are deleted, for steps
+    that exchange about as much as their input.
     """
-    path = run_folder(df.sparkSession, job)
+    spark = df.sparkSession
+    path = run_folder(spark, job)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if tidy:
+        tidy_shuffles(spark)
+    return spark.read.schema(df.schema).parquet(path)

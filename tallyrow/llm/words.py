@@ -27,7 +27,11 @@ _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches whose texts hold at most ``limit`` bytes (or one row)."""
+    """Slices of the batches whose texts hold at most ``limit`` bytes (or one row).
+
+    At the end, memory that Arrow keeps for later is given back, since idle
+    workers stay around.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
@@ -37,6 +41,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +103,17 @@ def span_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(np.add.reduceat(values, offsets) + sizes.astype(np.uint64))
 
 
+def sequence_hashes(items: np.ndarray, first: np.ndarray, end: np.ndarray, seed: int) -> np.ndarray:
+    """A 64-bit hash of each span of hashed items; spans may overlap."""
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    values = mix(items + np.uint64(seed)) * powers(len(items))
+    sums = np.zeros(len(items) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    back = powers(len(items), pow(_MULTIPLIER, -1, 1 << 64))
+    return mix((sums[end] - sums[first]) * back[first] + (end - first).astype(np.uint64))
+
+
 def gram_hashes(items: np.ndarray, n: int) -> np.ndarray:
     """A 64-bit hash of every ``n`` consecutive items (``n`` a power of two)."""
     total, width = items, 1
