@@ -293,6 +293,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
             flat = np.fromiter((i for x in ids for i in x), np.int32, int(sizes.sum()))
             lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32), pa.array(flat))
             yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), lists], ["doc_id", "ids"])
+        c.cache.clear()  # the worker stays around, maybe for other work
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")

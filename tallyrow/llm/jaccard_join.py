@@ -31,8 +31,8 @@ from tallyrow.llm.words import BLANKS, LOWER, flat_bytes, mix, signed, span_hash
 
 #: Groups up to this size have all their pairs compared at once.
 SMALL_GROUP = 4
-#: Bytes of text whose signatures travel together.
-SIGNED_BYTES = 4 << 20
+#: Bytes of text whose signatures travel together; they take about 40 times as much memory.
+SIGNED_BYTES = 1 << 20
 #: Bits of a sketch, and pairs of sketches compared at once.
 SKETCH_BITS = 1024
 COMPARED = 1 << 19
@@ -252,11 +252,11 @@ def _verified(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
 
 def similar_components(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
     """``node`` and ``root`` of all nodes that have a similar other node."""
-    found = written(_groups(docs, size, percent), "signature-groups")
+    found = written(_groups(docs, size, percent), "signature-groups", tidy=True)
     pairs = found.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     members = found.where("sign IS NOT NULL").select("sign", F.col("a").alias("node"))
     nodes = found.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    shingles = written(_shingles_of(docs, sets, nodes, size), "shingles")
+    shingles = written(_shingles_of(docs, sets, nodes, size), "shingles", tidy=True)
     roots = components(_verified(pairs, shingles, percent))
     for closest in (True, False):
         placed = members.join(roots, "node", "left").select("sign", "node", F.coalesce("root", "node").alias("root"))
