@@ -7,7 +7,9 @@ suffixes and holds the last column of that order in a wavelet tree. All
 phrases are searched backwards at once, word by word, and their places come
 from sampled suffix positions.
 
-Phrases are sent to the tasks in blocks of bounded size.
+Phrases are sent to the tasks in blocks of bounded size. After a few blocks the
+result so far is written and they are dropped, so memory does not grow with the
+benchmark.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ from pyspark.sql import functions as F
 
 from tallyrow.llm.repeats import runs_of
 from tallyrow.llm.suffixes import sort_by_doubling
-from tallyrow.llm.tables import read
+from tallyrow.llm.tables import read, written
 from tallyrow.llm.words import LOWER, PUNCTUATION, flat_bytes, span_hashes, text_chunks, word_spans
 
 WINDOW = 10
 #: Benchmark text that one block of phrases comes from.
 BLOCK_BYTES = 8 << 20
+#: Blocks that a task searches one after the other before the result is written.
+BLOCKS_AT_ONCE = 4
 #: Every so many suffix positions are kept for locating.
 SAMPLE = 8
 
@@ -175,11 +179,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bl
     n_blocks = total // block_bytes + 1
     found = docs.drop("n_words", "hits", "items").withColumns({"n_words": F.lit(0).cast("long"), "hits": F.array().cast("array<array<long>>"), "items": F.array().cast("array<string>")})
     schema = found.schema
+    sent = []
     for block in range(n_blocks):
+        if len(sent) == BLOCKS_AT_ONCE:  # no task holds more blocks than these
+            found = written(found, "benchmark-hits")
+            for old in sent:
+                old.unpersist()
+            sent = []
         rows = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
         listed = phrases([(r["item"], r["text"]) for r in rows], window)
-        sent = spark.sparkContext.broadcast(Searcher(listed) if listed else None)
-        found = found.mapInArrow(_search_with(sent), schema)
+        sent.append(spark.sparkContext.broadcast(Searcher(listed) if listed else None))
+        found = found.mapInArrow(_search_with(sent[-1]), schema)
     return found
 
 
@@ -238,6 +248,13 @@ def without_hits(found: DataFrame) -> DataFrame:
     return found.mapInArrow(cut, found.drop("n_words", "hits", "items").schema)
 
 
+def cleaned(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` with the words of benchmark phrases cut from ``text``; all columns stay, whatever their names."""
+    rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
+    found = without_hits(contaminated(docs.select("text", rest), benchmark))
+    return found.select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
+
+
 def check_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document stands in a benchmark item, and in which."""
     found = contaminated(read(spark, root, "documents").select("doc_id", "text"), read(spark, root, "benchmark"))

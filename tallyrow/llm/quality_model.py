@@ -2,37 +2,38 @@
 
 Two classifiers see different sides of a document. One reads its words, the
 other only metadata: source, language, length and the layout of lines. Each
-round both score a pool of unlabelled documents, and what one is most sure of
-becomes a training label for the other, if labelled documents kept aside bear
-out that it is right. In the end each classifier's output is
-calibrated on labelled documents kept aside, and both are combined.
+round both score all unlabelled documents, and what one is most sure of becomes
+a training label for the other, if labelled documents kept aside bear out that
+it is right. Every source and language gets its turn before any gives a second
+document. In the end each classifier's output is calibrated on labelled
+documents kept aside, and both are combined.
 
 Good documents are those labelled as of quality and not as toxic.
 
-Training runs in the calling process on samples of bounded size (``MAX_LABELLED``
-and ``MAX_POOL`` documents, the first by a hash of their id); scoring runs
-over all documents in the tasks.
+Scoring runs over all documents in the tasks. Training runs in the calling
+process, on at most ``MAX_LABELLED`` labelled documents (the first by a hash of
+their id) and ``MAX_TAUGHT`` new labels per classifier and round. Documents with
+more than ``MAX_FEATURES`` features are scored, but not trained on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrow.llm.repeats import runs_of
-from tallyrow.llm.tables import read
+from tallyrow.llm.tables import read, written
 from tallyrow.llm.words import BLANKS, LOWER, flat_bytes, mix, span_hashes, text_chunks, word_spans
 
 MAX_LABELLED = 10_000
-MAX_POOL = 5_000
+MAX_TAUGHT = 500
+MAX_FEATURES = 20_000
 ROUNDS = 2
-#: Share of the pool that each classifier labels for the other in a round, at most.
-CONFIDENT = 0.1
 #: Calibrated probability from which a classifier may label a document; wrong labels would spoil the other one.
 SURE = 0.98
 #: Features are hashed into this many weights (a power of two).
@@ -211,57 +212,64 @@ def _join(parts: list[Features]) -> Features:
     return Features(np.concatenate([p.places for p in parts]), np.concatenate(([0], np.cumsum(sizes))))
 
 
-def co_train(text: Features, metadata: Features, good: np.ndarray, pool_text: Features, pool_metadata: Features, rounds: int = ROUNDS) -> Model:
-    """Fit both classifiers; every fifth labelled row is kept aside for calibration."""
+def co_train(text: Features, metadata: Features, good: np.ndarray, teach: Callable[[list[np.ndarray], list[np.ndarray], float], list[tuple[Features, np.ndarray]]], rounds: int = ROUNDS) -> Model:
+    """Fit both classifiers; every fifth labelled row is kept aside for calibration.
+
+    After each round ``teach`` gets the weights of both, their calibration and
+    the share of good documents, and returns new rows with labels for each.
+    """
     aside = np.arange(len(good)) % 5 == 4
-    views = [(text, pool_text), (metadata, pool_metadata)]
-    n_pool = len(pool_text.starts) - 1
-    taught: list[dict[int, bool]] = [{}, {}]
-    weights: list[np.ndarray] = []
+    views = (text, metadata)
+    taught: list[list[tuple[Features, np.ndarray]]] = [[], []]
     for step in range(rounds + 1):
-        weights = []
-        for (own, pool), labels in zip(views, taught, strict=True):
-            rows = np.fromiter(labels, np.int64, len(labels))
-            known = np.fromiter(labels.values(), bool, len(labels))
-            weights.append(train(_join([own.rows(np.flatnonzero(~aside)), pool.rows(rows)]), np.concatenate((good[~aside], known))))
-        if step == rounds or not n_pool:
+        weights = [train(_join([own.rows(np.flatnonzero(~aside)), *(f for f, _ in new)]), np.concatenate([good[~aside], *(known for _, known in new)])) for own, new in zip(views, taught, strict=True)]
+        held_scores = [own.rows(np.flatnonzero(aside)).scores(w) for own, w in zip(views, weights, strict=True)]
+        odds = [calibrate(s[:, None], good[aside]) for s in held_scores]
+        if step == rounds or not len(good):
             break
-        share = good[~aside].mean() if (~aside).any() else 0.5
-        for view, other in ((0, 1), (1, 0)):
-            odds = calibrate(views[view][0].rows(np.flatnonzero(aside)).scores(weights[view])[:, None], good[aside])
-            p = _sigmoid(odds[0] * views[view][1].scores(weights[view]) + odds[1])
-            order = np.argsort(p)
-            order = order[~np.isin(order, list(taught[other]))]
-            n_bad, n_good = (int(n_pool * CONFIDENT * s) for s in (1 - share, share))
-            bad, fine = order[p[order] <= 1 - SURE][:n_bad], order[p[order] >= SURE][::-1][:n_good]
-            taught[other].update(dict.fromkeys(bad.tolist(), False) | dict.fromkeys(fine.tolist(), True))
-    a, b = text.rows(np.flatnonzero(aside)).scores(weights[0]), metadata.rows(np.flatnonzero(aside)).scores(weights[1])
-    held = good[aside]
-    text_odds, metadata_odds = calibrate(a[:, None], held), calibrate(b[:, None], held)
-    both = calibrate(np.column_stack((text_odds[0] * a + text_odds[1], metadata_odds[0] * b + metadata_odds[1])), held)
-    return Model(weights[0], weights[1], text_odds, metadata_odds, both)
-
-
-def _sample_features(docs: DataFrame) -> tuple[Features, Features, np.ndarray]:
-    """Features and labels of a bounded sample, computed in the tasks."""
+        for new, lesson in zip(taught, teach(weights, odds, good[~aside].mean()), strict=True):
+            new.append(lesson)
+    both = calibrate(np.column_stack([o[0] * s + o[1] for o, s in zip(odds, held_scores, strict=True)]), good[aside])
+    return Model(*weights, *odds, both)
+
+
+def _sample_features(docs: DataFrame) -> tuple[Features, Features, np.ndarray, np.ndarray]:
+    """Features, labels and ``pupil`` of a bounded sample, computed in the tasks."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             both = [text_features(chunk.column("text")), metadata_features(chunk)]
             lists = [pa.ListArray.from_arrays(pa.array(f.starts, pa.int32()), pa.array(f.places)) for f in both]
-            yield pa.RecordBatch.from_arrays([chunk.column("place"), *lists, chunk.column("good")], ["place", "text", "metadata", "good"])
+            rows = pa.RecordBatch.from_arrays([chunk.column("place"), *lists, chunk.column("good"), chunk.column("pupil")], ["place", "text", "metadata", "good", "pupil"])
+            yield rows.filter(pa.array(np.diff(both[0].starts) <= MAX_FEATURES))
 
-    found = docs.mapInArrow(extract, "place long, text array<int>, metadata array<int>, good boolean").toArrow().sort_by("place").combine_chunks()
-    unpack = lambda c: Features(c.values.to_numpy()[c.offsets[0].as_py() :], c.offsets.to_numpy().astype(np.int64) - c.offsets[0].as_py())
-    columns = [found.column(c).combine_chunks() if found.num_rows else None for c in ("text", "metadata", "good")]
+    found = docs.mapInArrow(extract, "place long, text array<int>, metadata array<int>, good boolean, pupil int").toArrow().sort_by("place").combine_chunks()
     if not found.num_rows:
         none = Features(np.zeros(0, np.int32), np.zeros(1, np.int64))
-        return none, none, np.zeros(0, bool)
-    return unpack(columns[0]), unpack(columns[1]), columns[2].fill_null(False).to_numpy(zero_copy_only=False)
+        return none, none, np.zeros(0, bool), np.zeros(0, int)
+    unpack = lambda c: Features(c.flatten().to_numpy(), np.append(0, c.value_lengths().to_numpy().astype(np.int64).cumsum()))
+    columns = [found.column(c).combine_chunks() for c in ("text", "metadata", "good", "pupil")]
+    return unpack(columns[0]), unpack(columns[1]), columns[2].to_numpy(zero_copy_only=False), columns[3].to_numpy()
+
 
+def _sure(docs: DataFrame, weights: list[np.ndarray], odds: list[np.ndarray]) -> DataFrame:
+    """Documents that one view is sure about: ``good`` is its verdict, ``pupil`` the number of the other view."""
+    sent = docs.sparkSession.sparkContext.broadcast((weights, odds))
 
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL) -> Model:
-    """Train on the labelled documents and a pool of others.
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, odds = sent.value
+        for chunk in text_chunks(batches):
+            for view, own in enumerate((text_features(chunk.column("text")), metadata_features(chunk))):
+                p = _sigmoid(odds[view][0] * own.scores(weights[view]) + odds[view][1])
+                rows = np.flatnonzero((p <= 1 - SURE) | (p >= SURE))
+                named = [chunk.column(c).take(pa.array(rows)) for c in ("doc_id", "source", "lang")]
+                yield pa.RecordBatch.from_arrays([*named, pa.array(np.full(len(rows), 1 - view, np.int32)), pa.array(p[rows] > 0.5), pa.array(np.abs(p[rows] - 0.5))], ["doc_id", "source", "lang", "pupil", "good", "sure"])
+
+    return docs.mapInArrow(judge, "doc_id long, source string, lang string, pupil int, good boolean, sure double")
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, max_taught: int = MAX_TAUGHT, rounds: int = ROUNDS) -> Model:
+    """Train on the labelled documents and on what the classifiers teach each other about the others.
 
     Labels without a document, with a null id or with a null quality are left
     out; of repeated labels the worst counts. Without labels every document
@@ -271,18 +279,31 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, ma
     place = F.xxhash64("doc_id")
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.min((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
-    labelled = known.orderBy(place, "doc_id").limit(max_labelled)
-    pool = docs.select("doc_id").where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti").distinct().orderBy(place, "doc_id").limit(max_pool)
     chosen = lambda ids: docs.join(F.broadcast(ids), "doc_id").withColumn("place", place)  # bounded by the limits
-    text, metadata, good = _sample_features(chosen(labelled))
-    pool_text, pool_metadata, _ = _sample_features(chosen(pool.withColumn("good", F.lit(None).cast("boolean"))))
-    return co_train(text, metadata, good, pool_text, pool_metadata)
+    text, metadata, good, _ = _sample_features(chosen(known.orderBy(place, "doc_id").limit(max_labelled).withColumn("pupil", F.lit(0))))
+    done: list[DataFrame] = []
+
+    def teach(weights: list[np.ndarray], odds: list[np.ndarray], share: float) -> list[tuple[Features, np.ndarray]]:
+        fresh = _sure(docs, weights, odds).where("doc_id IS NOT NULL").join(known, "doc_id", "left_anti")
+        for earlier in done:
+            fresh = fresh.join(F.broadcast(earlier), ["doc_id", "pupil"], "left_anti")
+        turn = F.row_number().over(Window.partitionBy("pupil", "good", "source", "lang").orderBy(F.desc("sure"), place, "doc_id"))
+        first = fresh.withColumn("turn", turn).where(F.col("turn") <= max_taught)
+        number = F.row_number().over(Window.partitionBy("pupil", "good").orderBy("turn", place, "doc_id"))
+        most = F.when(F.col("good"), int(max_taught * share)).otherwise(int(max_taught * (1 - share)))
+        lesson = written(first.withColumn("number", number).where((F.col("number") <= max_taught) & (F.col("number") <= most)).select("doc_id", "pupil", "good"), "lessons")
+        done.append(lesson.select("doc_id", "pupil"))
+        new_text, new_metadata, label, pupil = _sample_features(chosen(lesson))
+        return [(new.rows(np.flatnonzero(pupil == i)), label[pupil == i]) for i, new in enumerate((new_text, new_metadata))]
+
+    return co_train(text, metadata, good, teach, rounds)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and the ``text_score``, ``metadata_score`` and ``quality`` of every row.
 
     Nulls in any column are a class of their own; repeated rows score alike.
+    Other columns are left out.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # two arrays of WEIGHTS numbers
 
