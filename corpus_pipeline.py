@@ -36,7 +36,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut phrases of ten words that stand in a benchmark item."""
-    return _counted(decontaminate.without_hits(decontaminate.contaminated(docs, read(spark, root, "benchmark"))))
+    return _counted(decontaminate.cleaned(docs, read(spark, root, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
