@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -32,11 +33,13 @@ def passing(df: DataFrame, job: str) -> Iterator[DataFrame]:
 def tidy_shuffles(spark: SparkSession) -> None:
     """Have the shuffle files of finished jobs deleted.
 
-    Spark does that once the JVM has collected the job's plan as garbage; the
-    first collection only lets go of it.
+    Spark does that once the JVM has collected the job's plan as garbage, which
+    listeners hold on to until the next job has ended.
     """
-    for _ in range(2):
+    spark.range(1).count()
+    for _ in range(3):
         spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 def written(df: DataFrame, job: str, tidy: bool = False) -> DataFrame:
