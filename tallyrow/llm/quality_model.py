@@ -71,7 +71,8 @@ class Features:
 
 
 def _pack(owner: np.ndarray, hashes: np.ndarray, n: int) -> Features:
-    keys = np.unique(owner * WEIGHTS + (hashes % np.uint64(WEIGHTS)).astype(np.int64))
+    keys = np.sort(owner * WEIGHTS + (hashes % np.uint64(WEIGHTS)).astype(np.int64))
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]  # several times as fast as np.unique
     return Features((keys % WEIGHTS).astype(np.int32), np.searchsorted(keys, np.arange(n + 1) * WEIGHTS))
 
 
