@@ -9,10 +9,11 @@ columns from one in-block pass, one small per-block table and one join:
 * the score is not a plain sum, since each event's points depend on the
   units before it. With ``u0`` carried units, ``u0 = q * U + m`` (``U`` units
   per tier), a row's points are ``base * (1 + q + floor((m + p) / U))``, ``p``
-  being the units before it within the block. So the running score is
-  ``(1 + q) * B + R[m]``, where ``B`` and ``R[0..U-1]`` are in-block sums that
-  need no carry. The small table resolves ``u0`` per block first, then the
-  score carried into each block.
+  being the units before it within the block. So a block adds
+  ``(1 + q) * B + R[m]`` to the score, where ``B`` and ``R[0..U-1]`` are sums
+  over the block that need no carry. The small table resolves ``u0`` per block
+  first, then the score carried into each block. Rows get their own points
+  after the join, and one running sum of these.
 
 Rows are hash-partitioned by ``(key, block)`` once; every step after that
 keeps the partitioning or works on the per-block table.
@@ -76,9 +77,6 @@ def scored_sessions(
         return F.col("_base") * F.floor((F.lit(m) + prior) / F.lit(U))
 
     score_sums = [f"R{m}" for m in range(U)] if with_score else []
-    if with_score:
-        d = d.select("*", F.sum("_base").over(w_seg).alias("_bs"),
-                     *[F.sum(residue_points(m)).over(w_seg).alias(f"_rs{m}") for m in range(U)])
 
     # Per local game, then per block: grouping contains the partitioning, no exchange.
     seg = d.groupBy(*k, BLOCK, "_lr").agg(
@@ -116,14 +114,9 @@ def scored_sessions(
         return F.when(first, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0))
 
     u0, t0, c0 = carried("U_start"), carried("T_start"), carried("C_start")
-    q0 = F.floor(u0 / F.lit(U))
-    m0 = F.pmod(u0, F.lit(U)).cast("int")
     total = u0 + F.col("_lu")
-    score = []
-    if with_score:
-        row_res = F.array(*[F.col(f"_rs{i}") for i in range(U)])
-        s0 = carried("score_start")
-        score = [(s0 + (F.lit(1) + q0) * F.col("_bs") + F.element_at(row_res, m0 + 1)).cast("long").alias("score")]
+    points = (F.col("_base") * tier_of(total - F.col("_u"), schedule)).cast("long")
+    score = [(carried("score_start") + F.sum(points).over(w_seg)).cast("long").alias("score")] if with_score else []
     out = j.select(
         *[c for c in log.columns if c != BLOCK], *([BLOCK] if BLOCK in log.columns else []),
         (F.coalesce(F.col("game_start"), F.lit(0)) + F.col("_lr")).alias("session_no"),
@@ -132,7 +125,7 @@ def scored_sessions(
         F.col("_u").alias("units"),
         total.cast("long").alias("total_units"),
         tier_of(total, schedule).alias("tier"),
-        (F.col("_base") * (F.lit(1) + q0 + F.floor((m0 + F.col("_lu") - F.col("_u")) / F.lit(U)))).cast("long").alias("points"),
+        points.alias("points"),
         *score,
     )
     return out.withColumn("interval_ms", interval_ms(F.col("tier"), schedule))

@@ -390,18 +390,20 @@ def approx_daily_active_players(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_players(spark: SparkSession, root: str, support: float = 0.01, slack: float = 0.1) -> DataFrame:
     """Players with more than ``support`` of all distinct events, with estimates.
 
-    Distinct events per player and overall are estimated with HLL sketches
-    (2^21 registers, about 0.07% error). Large sketches arise only for
-    players with hundreds of thousands of events. A player is reported when
-    its estimate exceeds ``support * (1 - slack)`` of the total, so estimation
-    error cannot hide a player just above the support.
+    A first pass keeps a small HLL sketch per player (2^12 registers, 1.6 %
+    error); united, these count all events. Only players that come near the
+    support, which are at most a few per ``support``, get a large sketch
+    (2^21 registers, about 0.07 % error) in the second pass. A player is
+    reported when its estimate exceeds ``support * (1 - slack)`` of the total,
+    so estimation error cannot hide a player just above the support.
     """
-    e = events(spark, root)
-    per = e.groupBy(PLAYER).agg(F.hll_sketch_agg("event_id", 21).alias("_s"))
-    per = per.select(PLAYER, F.hll_sketch_estimate("_s").alias("events_estimate"))
-    total = e.agg(F.hll_sketch_estimate(F.hll_sketch_agg("event_id", 21)).alias("_n"))
-    threshold = F.col("_n") * F.lit(support * (1.0 - slack))
-    return per.crossJoin(F.broadcast(total)).where(F.col("events_estimate") > threshold).select(PLAYER, "events_estimate")
+    e = events(spark, root).select(PLAYER, "event_id")
+    small = e.groupBy(PLAYER).agg(F.hll_sketch_agg("event_id", 12).alias("_s"))
+    total = small.agg((F.hll_sketch_estimate(F.hll_union_agg("_s")) * F.lit(support * (1.0 - slack))).alias("_threshold"))
+    near = small.crossJoin(F.broadcast(total)).where(F.hll_sketch_estimate("_s") > F.lit(1.0 - slack) * F.col("_threshold"))
+    large = e.join(F.broadcast(near.select(PLAYER, "_threshold")), PLAYER).groupBy(PLAYER, "_threshold")
+    per = large.agg(F.hll_sketch_estimate(F.hll_sketch_agg("event_id", 21)).alias("events_estimate"))
+    return per.where(F.col("events_estimate") > F.col("_threshold")).select(PLAYER, "events_estimate")
 
 
 def late_arrivals_daily(spark: SparkSession, root: str) -> DataFrame:
