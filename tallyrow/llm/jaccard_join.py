@@ -341,7 +341,8 @@ def link_similar(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFrame
     sets = written(_sets(docs, size), "shingle-sets")
     roots = similar_components(docs, sets, size, percent)
     rooted = sets.where("node IS NOT NULL").join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    # written, so that the join below only reads and Spark can split a very large component over tasks
+    smallest = written(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "smallest-ids")
     linked = rooted.join(smallest, "root").select("doc_id", "n_shingles", "component_id")
     return linked.union(sets.where("node IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
