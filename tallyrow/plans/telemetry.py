@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrow.functions.scoring import interval_ms, tier_of
-from tallyrow.operators.ordered import cluster_blocks, running_sums
+from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks, next_values, running_sums
 from tallyrow.sources.tables import read_table
 
 GAME = "game_id"
@@ -64,3 +64,34 @@ c AS (SELECT DISTINCT day, greatest(s, day * 86400000000) AS moment FROM d),
 n AS (SELECT c.day, c.moment, count(*) AS games FROM c JOIN d ON d.day = c.day AND d.s <= c.moment AND d.e >= c.moment GROUP BY 1, 2)
 SELECT DATE '1970-01-01' + CAST(day AS INTEGER) AS day, max(games) AS peak, make_timestamptz(CAST(arg_max(moment, row(games, -moment)) AS BIGINT)) AS peak_at FROM n GROUP BY 1
 """
+
+
+def piece_droughts(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Per footprint and wait: how often it came back exactly so many moves after its last draw.
+
+    ``waiting`` counts the draws after which the game went on for that long without the footprint,
+    up to that move; ``return_rate`` is the share that came back on it. Even draws that do not depend
+    on earlier ones give the same rate at every wait, one over the number of footprints. A game's
+    end cuts waits short, and such waits count for as long as they were seen.
+    """
+    draw = [GAME, "piece"]
+    rows = read_table(spark, root, "game_locks").select(*draw, "move_no")
+    log = cluster_blocks(rows, draw, "move_no", block_width, drop_copies=True)
+    log = next_values(log, draw, "move_no", F.col("move_no"), "next_move")
+    # Waits of one footprint add up to less than the game, so a game has few different ones.
+    waits = log.groupBy(*draw, (F.col("next_move") - F.col("move_no")).alias("wait")).agg(F.count("*").alias("n"), F.max("move_no").alias("last"))
+    seen = F.max("last").over(Window.partitionBy(GAME)) - F.col("last")
+    lengths = waits.select("piece", "n", F.when(F.col("wait").isNotNull(), F.col("n")).alias("back"), F.coalesce("wait", seen).alias("moves_waited"))
+    lengths = lengths.groupBy("piece", "moves_waited").agg(F.sum("n").alias("n"), F.sum("back").alias("returned"))
+    longest_first = lengths.withColumn("_order", -F.col("moves_waited"))
+    counted = running_sums(longest_first, ["piece"], "_order", {"waiting": F.col("n")}, block_width=block_width)
+    return counted.where("returned > 0").select("piece", "moves_waited", "waiting", "returned", (F.col("returned") / F.col("waiting")).alias("return_rate"))
+
+
+PIECE_DROUGHTS_SQL = """
+WITH l AS (SELECT DISTINCT game_id, move_no, piece FROM game_locks),
+g AS (SELECT piece, lead(move_no) OVER (PARTITION BY game_id, piece ORDER BY move_no) - move_no AS wait, max(move_no) OVER (PARTITION BY game_id) - move_no AS seen FROM l),
+r AS (SELECT piece, wait AS moves_waited, count(*) AS returned FROM g WHERE wait IS NOT NULL GROUP BY 1, 2)
+SELECT r.piece, moves_waited, count(*) AS waiting, returned, returned / count(*) AS return_rate
+FROM r JOIN g ON g.piece = r.piece AND coalesce(g.wait, g.seen) >= moves_waited GROUP BY r.piece, moves_waited, returned
+"""
