@@ -63,6 +63,21 @@ def test_tall_table_equals_plain_python(spark, block_width):
     assert room == {c: r for c, (offset, r) in want.items() if offset == 0}
 
 
+@pytest.mark.parametrize("block_width", [7, slots.BLOCK_WIDTH])
+def test_full_runs_equal_plain_python(spark, block_width):
+    rnd = random.Random(8)
+    booked = [(rnd.choice((1, 1, 2)), rnd.randint(-1, 3), first, first + rnd.randint(-1, 40)) for first in (rnd.randint(-50, 900) for _ in range(250))]
+    booked += booked[:9] + [(3, slot, 5, 5 + slot) for slot in range(3)] + [(3, 0, 6, 7), (4, 0, 1, 9), (4, 1, None, 9), (4, None, 1, 9)]
+    taken = _cells(run for run in booked if None not in run)
+    full = {(k, p) for k, _, p in taken if all((k, s, p) in taken for s in range(3))}
+    want = []
+    for k, p in sorted(full):
+        if (k, p - 1) not in full:
+            want.append((k, p, next(q for q in range(p, 2000) if (k, q + 1) not in full)))
+    got = slots.full_runs(spark.createDataFrame(booked, RUNS), ["key"], 3, block_width)
+    assert sorted(map(tuple, got.collect())) == want and len(want) > 10 and (3, 5, 6) in want  # two bookings in a row close the slot as one does
+
+
 @pytest.mark.parametrize("block_width", [3, slots.BLOCK_WIDTH])
 def test_complete_positions_go(spark, block_width):
     rnd = random.Random(6)
@@ -83,6 +98,7 @@ def test_empty_tables(spark):
     none, some = spark.createDataFrame([], RUNS), spark.createDataFrame([c for c in claims if c[0] == 902], CLAIMS)
     assert [tuple(r) for r in slots.first_fit(some, none, ["claim"], ["key"], WIDTH, HEIGHT).collect()] == [(902, 0, HEIGHT - 5)]
     assert slots.first_fit(some.limit(0), none, ["claim"], ["key"], WIDTH, HEIGHT).count() == 0
+    assert slots.full_runs(none, ["key"], WIDTH).count() == 0
 
 
 def test_bitmaps_refuse_tall_boards(spark):
