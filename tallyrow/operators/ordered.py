@@ -27,10 +27,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
-# Consecutive order values per block. At a million rows per block a task sorts
-# tens of megabytes, and a key with billions of rows spreads over thousands of
-# tasks.
-DEFAULT_BLOCK_WIDTH = 1 << 20
+# Consecutive order values per block. A block is sorted and buffered in one task,
+# so it has to be small beside the rows that a task gets anyway.
+DEFAULT_BLOCK_WIDTH = 1 << 17
+# Rows that a task of a blocked scan should get, whatever the size of the log.
+ROWS_PER_TASK = 1 << 19
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks a scan of ``rows`` needs; counts them, so they should be cheap to read."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
 
 
 def cluster_blocks(
@@ -39,6 +45,7 @@ def cluster_blocks(
     order: str,
     block_width: int = DEFAULT_BLOCK_WIDTH,
     drop_copies: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Hash-partition ``df`` by ``(keys, block of order)`` and add ``_block``.
 
@@ -48,6 +55,9 @@ def cluster_blocks(
     ships one copy of a row, so even a group of copies holding a large share
     of the table never piles up in one task. The cost is one exchange of the
     deduplicated rows before the ``(key, block)`` exchange.
+
+    ``tasks`` (see ``tasks_for``) keeps the rows per task bounded as the log
+    grows; without it the session's number of shuffle partitions holds.
     """
     present = F.col(order).isNotNull()
     for k in keys:
@@ -56,7 +66,7 @@ def cluster_blocks(
     if drop_copies:
         d = d.distinct()
     d = d.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_width)).cast("long"))
-    d = d.repartition(*keys, BLOCK)
+    d = d.repartition(*([tasks] if tasks else []), *keys, BLOCK)
     if drop_copies:
         # Needs no exchange (the rows are already partitioned by a subset of
         # its keys) and keeps every consumer on the same set of columns, so

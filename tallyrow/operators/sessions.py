@@ -65,12 +65,21 @@ def scored_sessions(
     d = d.withColumn("_base", base_points(F.col("_u"), schedule))
     upto = (Window.unboundedPreceding, Window.currentRow)
 
-    # In-block pass: local game index, then running sums within it.
+    # In-block pass: local game index and running sums within each local game.
     w_block = Window.partitionBy(*k, BLOCK).orderBy(order).rowsBetween(*upto)
-    d = d.withColumn("_lr", F.sum("_r").over(w_block))
-    w_seg = Window.partitionBy(*k, BLOCK, "_lr").orderBy(order).rowsBetween(*upto)
-    d = d.select("*", F.sum("_u").over(w_seg).alias("_lu"), F.sum("_t").over(w_seg).alias("_lt"),
-                 F.count(F.lit(1)).over(w_seg).alias("_lc"))
+
+    def since_reset(total: str, value: Column) -> Column:
+        """A running sum of the block, without what came before its latest reset.
+
+        The sums never fall, so that part is the greatest one found at a reset. Windows over
+        the block alone share one sort.
+        """
+        return F.col(total) - F.coalesce(F.max(F.when(F.col("_r") == 1, F.col(total) - value)).over(w_block), F.lit(0))
+
+    sums = d.select("*", F.sum("_r").over(w_block).alias("_lr"), F.sum("_u").over(w_block).alias("_su"),
+                    F.sum("_t").over(w_block).alias("_st"), F.count(F.lit(1)).over(w_block).alias("_sc"))
+    d = sums.select(*d.columns, "_lr", since_reset("_su", F.col("_u")).alias("_lu"), since_reset("_st", F.col("_t")).alias("_lt"),
+                    since_reset("_sc", F.lit(1)).alias("_lc"))
     prior = F.col("_lu") - F.col("_u")
 
     def residue_points(m: int) -> Column:
@@ -116,7 +125,11 @@ def scored_sessions(
     u0, t0, c0 = carried("U_start"), carried("T_start"), carried("C_start")
     total = u0 + F.col("_lu")
     points = (F.col("_base") * tier_of(total - F.col("_u"), schedule)).cast("long")
-    score = [(carried("score_start") + F.sum(points).over(w_seg)).cast("long").alias("score")] if with_score else []
+    j = j.withColumn("_points", points)
+    score = []
+    if with_score:
+        j = j.withColumn("_sp", F.sum("_points").over(w_block))
+        score = [(carried("score_start") + since_reset("_sp", F.col("_points"))).cast("long").alias("score")]
     out = j.select(
         *[c for c in log.columns if c != BLOCK], *([BLOCK] if BLOCK in log.columns else []),
         (F.coalesce(F.col("game_start"), F.lit(0)) + F.col("_lr")).alias("session_no"),
@@ -125,7 +138,7 @@ def scored_sessions(
         F.col("_u").alias("units"),
         total.cast("long").alias("total_units"),
         tier_of(total, schedule).alias("tier"),
-        points.alias("points"),
+        F.col("_points").alias("points"),
         *score,
     )
     return out.withColumn("interval_ms", interval_ms(F.col("tier"), schedule))

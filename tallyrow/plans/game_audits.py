@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks
+from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks, tasks_for
 from tallyrow.operators.sessions import scored_sessions
 from tallyrow.plans.common import written
 from tallyrow.plans.games import _BASE_SQL, _SCORED_SQL, ORDER, PLAYER, RESTART, TOP_OUT, events, is_kind, session_units
@@ -32,7 +32,7 @@ def score_integrity_batch(spark: SparkSession, root: str, out: str | None = None
     catalog = read_table(spark, root, "footprints").groupBy(F.col("kind").alias("piece")).agg(F.max(reach).alias("reach"))
     rows = events(spark, root).select("event_id", PLAYER, ORDER, "kind", "lines_cleared", "piece")
     scored = scored_sessions(
-        cluster_blocks(rows, [PLAYER], ORDER, block_width, drop_copies=True), [PLAYER], ORDER,
+        cluster_blocks(rows, [PLAYER], ORDER, block_width, drop_copies=True, tasks=tasks_for(rows)), [PLAYER], ORDER,
         reset=is_kind(RESTART), terminal=is_kind(TOP_OUT), units=session_units(), block_width=block_width, with_score=False,
     ).where("is_live").select("event_id", PLAYER, ORDER, "session_no", "kind", "piece", "units", "points")
     most = catalog.agg(F.max("reach")).scalar()
@@ -46,7 +46,7 @@ def score_integrity_batch(spark: SparkSession, root: str, out: str | None = None
     affected = found.select(PLAYER, F.col("session_no").alias("game")).distinct()
     again = live.select(PLAYER, F.col("session_no").alias("game"), ORDER, "impossible", F.col("units").alias("logged_units"),
                         F.col("points").alias("logged_points")).join(affected, game, "left_semi")
-    clean = scored_sessions(again, game, ORDER, reset=F.lit(False), terminal=F.lit(False),
+    clean = scored_sessions(cluster_blocks(again, game, ORDER, block_width, tasks=tasks_for(live)), game, ORDER, reset=F.lit(False), terminal=F.lit(False),
                             units=F.when(F.col("impossible"), 0).otherwise(F.col("logged_units")),
                             block_width=block_width, with_score=False)
     return clean.groupBy(PLAYER, F.col("game").alias("session_no")).agg(
@@ -69,7 +69,7 @@ FROM t GROUP BY 1, 2 HAVING count_if(impossible) > 0
 
 def _restart_scores(log: DataFrame, order: str, score: str, block_width: int) -> DataFrame:
     """Score of every game when ``order`` orders each player's events; games are named by their restart event."""
-    s = scored_sessions(cluster_blocks(log, [PLAYER], order, block_width), [PLAYER], order, reset=is_kind(RESTART),
+    s = scored_sessions(cluster_blocks(log, [PLAYER], order, block_width, tasks=tasks_for(log)), [PLAYER], order, reset=is_kind(RESTART),
                         terminal=is_kind(TOP_OUT), units=session_units(), block_width=block_width, with_score=False)
     return s.where("is_live").groupBy(PLAYER, "session_no").agg(
         F.max(F.when(is_kind(RESTART), F.col("event_id"))).alias("restart_event_id"), F.sum("points").alias(score),

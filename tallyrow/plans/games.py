@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyrow.functions.scoring import DEFAULT_SCHEDULE, base_points
 from tallyrow.functions.time import seconds_between, utc_date
 from tallyrow.operators.events import session_summary as session_summary_op
-from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks
+from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks, tasks_for
 from tallyrow.operators.sessions import scored_sessions
 from tallyrow.plans.common import written
 from tallyrow.session import run_folder
@@ -65,7 +65,7 @@ GAME_COLUMNS = ("event_id", PLAYER, ORDER, "ts", "kind", "lines_cleared")
 
 
 def _game_rows(raw: DataFrame, block_width: int) -> DataFrame:
-    return cluster_blocks(raw.select(*GAME_COLUMNS), [PLAYER], ORDER, block_width, drop_copies=True)
+    return cluster_blocks(raw.select(*GAME_COLUMNS), [PLAYER], ORDER, block_width, drop_copies=True, tasks=tasks_for(raw))
 
 
 def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyrow.operators.events import first_accepted, session_summary, split_sessions, take_until, tiered_accrual
-from tallyrow.operators.ordered import cluster_blocks, plain_running_sums, running_sums
+from tallyrow.operators.ordered import ROWS_PER_TASK, cluster_blocks, plain_running_sums, running_sums, tasks_for
 
 
 def test_take_until(spark):
@@ -122,3 +122,10 @@ def test_fused_scan_equals_chained_scans(spark, width):
     assert sorted(map(tuple, fused.where("is_live").select(cols).collect())) == want
     assert sorted((r[0], r[1], r[2]) for r in fused.select("k", "seq", "is_live").collect()) == \
         sorted((r[0], r[1], r[2]) for r in s.select("k", "seq", "is_live").collect())
+
+
+def test_rows_per_task_stay_bounded(spark):
+    log = spark.range(1 << 21).select(F.lit(1).alias("k"), F.col("id").alias("seq"))
+    parts = cluster_blocks(log, ["k"], "seq", tasks=tasks_for(log)).groupBy(F.spark_partition_id()).count()
+    assert parts.agg(F.max("count")).first()[0] < 1 << 20
+    assert tasks_for(spark.range(100 * ROWS_PER_TASK + 1)) == 101
