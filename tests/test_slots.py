@@ -105,3 +105,11 @@ def test_bitmaps_refuse_tall_boards(spark):
     cells = spark.createDataFrame([(1, 40, 0)], "board_id long, row_no int, col_no int")
     with pytest.raises(ValueError, match="slots"):
         boards.board_profile(cells, height=60)
+
+
+def test_bookings_are_shuffled_once(spark):
+    booked, claims = _tables()
+    found = slots.next_booked(spark.createDataFrame(claims, CLAIMS), spark.createDataFrame(booked, RUNS), ["key", "slot"])
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Union") == 1 and "ReusedExchange" in plan
