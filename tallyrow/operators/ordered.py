@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 BLOCK = "_block"
 # Consecutive order values per block. A block is sorted and buffered in one task,
 # so it has to be small beside the rows that a task gets anyway.
-DEFAULT_BLOCK_WIDTH = 1 << 17
-# Rows that a task of a blocked scan should get, whatever the size of the log.
-ROWS_PER_TASK = 1 << 19
+DEFAULT_BLOCK_WIDTH = 1 << 14
+# Rows that a task of a blocked scan should get, whatever the size of the log. A task
+# holds them several times (copies dropped, sorted, summed), each time in about one memory page.
+ROWS_PER_TASK = 1 << 17
 
 
 def tasks_for(rows: DataFrame) -> int:

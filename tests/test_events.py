@@ -129,3 +129,10 @@ def test_rows_per_task_stay_bounded(spark):
     parts = cluster_blocks(log, ["k"], "seq", tasks=tasks_for(log)).groupBy(F.spark_partition_id()).count()
     assert parts.agg(F.max("count")).first()[0] < 1 << 20
     assert tasks_for(spark.range(100 * ROWS_PER_TASK + 1)) == 101
+
+
+def test_tasks_of_a_large_log_get_no_more_rows_than_those_of_a_small_one(spark):
+    for rows in (1 << 19, 1 << 21, 1 << 23):
+        log = spark.range(rows).select((F.col("id") % 2).alias("k"), F.col("id").alias("seq"))  # two very active keys
+        parts = cluster_blocks(log, ["k"], "seq", tasks=tasks_for(log)).groupBy(F.spark_partition_id()).count()
+        assert parts.agg(F.max("count")).first()[0] < 300_000
