@@ -164,14 +164,18 @@ class Searcher:
             yield possible[phrase], place[position], block
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES, cut: bool = False) -> DataFrame:
     """``docs`` with ``n_words``, ``hits`` and ``items`` for every row.
 
     ``hits`` holds the stretches of words (first, end) that lie in a phrase,
     merged where they touch; ``items`` the ids of the items found, as sorted
     strings. Null texts have no words. Items without words have no phrases, and
     items without an id are named by an empty string. Columns of ``docs`` with
-    these names are replaced; repeated rows are each searched.
+    these names are replaced; repeated rows are each searched. With ``cut``, the
+    result is that of ``without_hits`` on these rows.
+
+    A task searches its blocks, and cuts, in one Python worker: each worker takes
+    memory of its own, and keeps some while it waits for the next task.
     """
     spark = docs.sparkSession
     texts = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text")
@@ -182,15 +186,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bl
     sent = []
     for block in range(n_blocks):
         if len(sent) == BLOCKS_AT_ONCE:  # no task holds more blocks than these
-            found = written(found, "benchmark-hits")
+            found = written(found.mapInArrow(_in_turn([_search_with(s) for s in sent]), schema), "benchmark-hits")
             for old in sent:
                 old.unpersist()
             sent = []
         rows = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(n_blocks)) == block).collect()
         listed = phrases([(r["item"], r["text"]) for r in rows], window)
         sent.append(spark.sparkContext.broadcast(Searcher(listed) if listed else None))
-        found = found.mapInArrow(_search_with(sent[-1]), schema)
-    return found
+    steps = [_search_with(s) for s in sent]
+    if cut:
+        return found.mapInArrow(_in_turn([*steps, _cut]), found.drop("n_words", "hits", "items").schema)
+    return found.mapInArrow(_in_turn(steps), schema)
+
+
+def _in_turn(steps):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
 
 
 def _search_with(sent):
@@ -224,34 +239,34 @@ def _search_with(sent):
     return search
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        texts, hits = chunk.column("text"), chunk.column("hits").to_pylist()
+        dirty = [i for i, h in enumerate(hits) if h]
+        if dirty:
+            out = texts.to_pylist()
+            _, first, end, starts = hashed_words(texts)
+            data, rows = flat_bytes(texts)
+            for i in dirty:
+                at, kept = int(rows[i]), []
+                for a, b in hits[i]:
+                    kept.append(data[at : first[starts[i] + a]].tobytes())
+                    at = int(end[starts[i] + b - 1])
+                out[i] = b"".join([*kept, data[at : rows[i + 1]].tobytes()]).decode()
+            texts = pa.array(out, texts.type)
+        names = [c for c in chunk.schema.names if c not in ("n_words", "hits", "items")]
+        yield pa.RecordBatch.from_arrays([texts if c == "text" else chunk.column(c) for c in names], names)
+
+
 def without_hits(found: DataFrame) -> DataFrame:
     """Rows of ``contaminated`` with the hit words cut from ``text``, its new columns dropped."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            texts, hits = chunk.column("text"), chunk.column("hits").to_pylist()
-            dirty = [i for i, h in enumerate(hits) if h]
-            if dirty:
-                out = texts.to_pylist()
-                _, first, end, starts = hashed_words(texts)
-                data, rows = flat_bytes(texts)
-                for i in dirty:
-                    at, kept = int(rows[i]), []
-                    for a, b in hits[i]:
-                        kept.append(data[at : first[starts[i] + a]].tobytes())
-                        at = int(end[starts[i] + b - 1])
-                    out[i] = b"".join([*kept, data[at : rows[i + 1]].tobytes()]).decode()
-                texts = pa.array(out, texts.type)
-            names = [c for c in chunk.schema.names if c not in ("n_words", "hits", "items")]
-            yield pa.RecordBatch.from_arrays([texts if c == "text" else chunk.column(c) for c in names], names)
-
-    return found.mapInArrow(cut, found.drop("n_words", "hits", "items").schema)
+    return found.mapInArrow(_cut, found.drop("n_words", "hits", "items").schema)
 
 
 def cleaned(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with the words of benchmark phrases cut from ``text``; all columns stay, whatever their names."""
     rest = F.struct(*(c for c in docs.columns if c != "text")).alias("rest")
-    found = without_hits(contaminated(docs.select("text", rest), benchmark))
+    found = contaminated(docs.select("text", rest), benchmark, cut=True)
     return found.select(*("text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns))
 
 

@@ -5,6 +5,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -56,6 +57,16 @@ def test_phrases_match_a_plain_search(spark):
         assert {r["doc_id"]: len(words(r["text"])) for r in decontaminate.without_hits(found).collect()} == {d: n - h for d, (n, h, _) in want.items()}
 
 
+@pytest.mark.parametrize("block", [1 << 20, 3])
+def test_phrases_are_searched_and_cut_in_one_python_step(spark, block):
+    docs = spark.createDataFrame([(1, "x a b, y"), (2, "c d"), (3, None), (4, "b a")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "A b"), (2, "c d"), (3, "e f")], "item_id long, text string")
+    whole = decontaminate.contaminated(docs, items, block_bytes=block, cut=True)
+    assert whole._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("MapInArrow") == 1
+    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, decontaminate.without_hits(decontaminate.contaminated(docs, items, block_bytes=block)).collect()))
+    assert decontaminate.cleaned(docs, items)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("MapInArrow") == 1
+
+
 def test_similar_documents_match_all_pairs(spark):
     rnd, texts = random.Random(4), []
     for i in range(250):
