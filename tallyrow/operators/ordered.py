@@ -55,7 +55,9 @@ def cluster_blocks(
     aggregate whose partial step runs before its shuffle. Each task then
     ships one copy of a row, so even a group of copies holding a large share
     of the table never piles up in one task. The cost is one exchange of the
-    deduplicated rows before the ``(key, block)`` exchange.
+    deduplicated rows before the ``(key, block)`` exchange. With more ``tasks``
+    than the session runs at once, that aggregate would hold ever more rows, so
+    the rows are dealt to ``tasks`` first, the copies of each input split apart.
 
     ``tasks`` (see ``tasks_for``) keeps the rows per task bounded as the log
     grows; without it the session's number of shuffle partitions holds.
@@ -64,7 +66,9 @@ def cluster_blocks(
     for k in keys:
         present = present & F.col(k).isNotNull()
     d = df.where(present)
-    if drop_copies:
+    if drop_copies and tasks and tasks > df.sparkSession.sparkContext.defaultParallelism:
+        d = d.withColumn("_split", F.spark_partition_id()).repartition(tasks, *keys, order, "_split").distinct().drop("_split")
+    elif drop_copies:
         d = d.distinct()
     d = d.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_width)).cast("long"))
     d = d.repartition(*([tasks] if tasks else []), *keys, BLOCK)

@@ -136,3 +136,15 @@ def test_tasks_of_a_large_log_get_no_more_rows_than_those_of_a_small_one(spark):
         log = spark.range(rows).select((F.col("id") % 2).alias("k"), F.col("id").alias("seq"))  # two very active keys
         parts = cluster_blocks(log, ["k"], "seq", tasks=tasks_for(log)).groupBy(F.spark_partition_id()).count()
         assert parts.agg(F.max("count")).first()[0] < 300_000
+
+
+def test_copies_of_a_large_log_are_dropped_in_tasks_of_few_rows(spark):
+    rows = 1 << 21
+    # every row twice, and one row that makes up a third of the log
+    log = spark.range(3 * rows).select(F.when(F.col("id") < 2 * rows, F.col("id") % rows).otherwise(7).alias("seq"))
+    log = log.select((F.col("seq") % 2).alias("k"), "seq")
+    tasks = tasks_for(log)
+    d = cluster_blocks(log, ["k"], "seq", drop_copies=True, tasks=tasks)
+    assert d.count() == rows == d.select("seq").distinct().count()
+    plan = d._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count(f", {tasks}), REPARTITION_BY_NUM") == 2
