@@ -19,6 +19,8 @@ Every public function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,21 +66,22 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
 GAME_COLUMNS = ("event_id", PLAYER, ORDER, "ts", "kind", "lines_cleared")
 
 
-def _game_rows(raw: DataFrame, block_width: int) -> DataFrame:
-    return cluster_blocks(raw.select(*GAME_COLUMNS), [PLAYER], ORDER, block_width, drop_copies=True, tasks=tasks_for(raw))
+def _game_rows(raw: DataFrame, block_width: int, carry: Sequence[str] = ()) -> DataFrame:
+    return cluster_blocks(raw.select(*GAME_COLUMNS, *carry), [PLAYER], ORDER, block_width, drop_copies=True, tasks=tasks_for(raw))
 
 
 def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH,
-              live_only: bool = True) -> DataFrame:
+              live_only: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Distinct events of a raw event DataFrame, numbered into games and scored.
 
     One fused blocked scan (``operators.sessions``) gives ``session_no``,
     ``is_live``, ``pos``, ``units``, ``total_units``, ``tier``, ``points``,
     ``score`` (with ``with_score``) and ``interval_ms``; with ``live_only``
-    only live rows remain.
+    only live rows remain. ``carry`` names further columns to keep, which must
+    be equal in copies.
     """
     s = scored_sessions(
-        _game_rows(raw, block_width), [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT),
+        _game_rows(raw, block_width, carry), [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT),
         units=session_units(), block_width=block_width, with_score=with_score,
     )
     return s.where(F.col("is_live")) if live_only else s

@@ -47,7 +47,7 @@ def _current(rows: DataFrame, games: DataFrame, place: str) -> DataFrame:
     runs = games.select(PLAYER, "batch", "restarted_at").distinct()
     later = Window.partitionBy(PLAYER).orderBy(F.desc("batch")).rowsBetween(Window.unboundedPreceding, -1)
     limits = runs.select(PLAYER, "batch", F.min("restarted_at").over(later).alias("_until"))
-    joined = rows.join(limits, [PLAYER, "batch"])
+    joined = rows.join(limits.hint("shuffle_hash"), [PLAYER, "batch"])
     return joined.where(F.col("_until").isNull() | (F.col(place) < F.col("_until"))).select(*rows.columns)
 
 
@@ -84,8 +84,9 @@ def run_games(spark: SparkSession, root: str, base: str, build: Callable[[DataFr
         needed = F.lit(False)
         for row in first_blocks:
             needed = needed | ((F.col("bucket") == row["bucket"]) & (F.col("block") >= row["block"]))
-        history = events.where(needed).join(restarts, PLAYER).where(F.col(ORDER) >= F.col("restarted_at"))
-        scored = scored_of(history.select(*GAME_COLUMNS)).join(restarts, PLAYER)
+        # the table of players is the small side at any size, so the events need no sort
+        history = events.where(needed).join(restarts.hint("shuffle_hash"), PLAYER).where(F.col(ORDER) >= F.col("restarted_at"))
+        scored = scored_of(history, carry=["first_no"])
         # the first game read again opens with a restart unless it is game 0
         scored = scored.withColumn("session_no", F.col("session_no") + F.greatest(F.col("first_no") - 1, F.lit(0)))
         build(scored).write.mode("overwrite").parquet(f"{results}/batch={batch_id}")

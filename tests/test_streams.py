@@ -108,6 +108,26 @@ def test_a_batch_scores_only_the_games_it_can_change(spark, tmp_path):
     assert spans == [5, 20, 10]
 
 
+def test_game_streams_never_sort_events_by_player(spark, tmp_path):
+    """A table of players too long to broadcast is still the small side of every join with events."""
+    plans = []
+
+    def build(scored):
+        plans.append(scored._jdf.queryExecution().executedPlan().toString())
+        return scored.select(*game_streams.SCORED)
+
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = game_streams.run_games(spark, data_root("sf0.001"), str(tmp_path / "out"), build, "seq")
+        plans.append(got._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    for plan in plans:
+        assert "ShuffledHashJoin [player_id" in plan
+    assert "SortMergeJoin" not in plans[-1]
+
+
 def test_stateless_streams_count_every_row(spark):
     got = _run_twice(spark, ingest.validate_text_stream, "pass_attempts", ["attempt_id"], False)
     want = attempts.validate_text(spark, data_root("sf0.001"))
