@@ -40,6 +40,11 @@ def tasks_for(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK))
 
 
+def block_of(order: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> Column:
+    """The block that a row belongs to, named as ``cluster_blocks`` names it."""
+    return F.floor(F.col(order) / F.lit(block_width)).cast("long").alias(BLOCK)
+
+
 def cluster_blocks(
     df: DataFrame,
     keys: Sequence[str],
@@ -70,7 +75,7 @@ def cluster_blocks(
         d = d.withColumn("_split", F.spark_partition_id()).repartition(tasks, *keys, order, "_split").distinct().drop("_split")
     elif drop_copies:
         d = d.distinct()
-    d = d.withColumn(BLOCK, F.floor(F.col(order) / F.lit(block_width)).cast("long"))
+    d = d.withColumn(BLOCK, block_of(order, block_width))
     d = d.repartition(*([tasks] if tasks else []), *keys, BLOCK)
     if drop_copies:
         # Needs no exchange (the rows are already partitioned by a subset of

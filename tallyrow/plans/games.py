@@ -19,15 +19,13 @@ Every public function takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyrow.functions.scoring import DEFAULT_SCHEDULE, base_points
 from tallyrow.functions.time import seconds_between, utc_date
 from tallyrow.operators.events import session_summary as session_summary_op
-from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks, tasks_for
+from tallyrow.operators.ordered import BLOCK, DEFAULT_BLOCK_WIDTH, cluster_blocks, tasks_for
 from tallyrow.operators.sessions import scored_sessions
 from tallyrow.plans.common import written
 from tallyrow.session import run_folder
@@ -66,22 +64,23 @@ def distinct_events(spark: SparkSession, root: str) -> DataFrame:
 GAME_COLUMNS = ("event_id", PLAYER, ORDER, "ts", "kind", "lines_cleared")
 
 
-def _game_rows(raw: DataFrame, block_width: int, carry: Sequence[str] = ()) -> DataFrame:
-    return cluster_blocks(raw.select(*GAME_COLUMNS, *carry), [PLAYER], ORDER, block_width, drop_copies=True, tasks=tasks_for(raw))
+def game_rows(raw: DataFrame, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
+    """Distinct events of a raw event DataFrame, dealt by player and block of ``seq``."""
+    return cluster_blocks(raw.select(*GAME_COLUMNS), [PLAYER], ORDER, block_width, drop_copies=True, tasks=tasks_for(raw))
 
 
 def scored_of(raw: DataFrame, with_score: bool = True, block_width: int = DEFAULT_BLOCK_WIDTH,
-              live_only: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+              live_only: bool = True) -> DataFrame:
     """Distinct events of a raw event DataFrame, numbered into games and scored.
 
     One fused blocked scan (``operators.sessions``) gives ``session_no``,
     ``is_live``, ``pos``, ``units``, ``total_units``, ``tier``, ``points``,
     ``score`` (with ``with_score``) and ``interval_ms``; with ``live_only``
-    only live rows remain. ``carry`` names further columns to keep, which must
-    be equal in copies.
+    only live rows remain. Events that ``game_rows`` has dealt are taken as they
+    are, with any further columns.
     """
     s = scored_sessions(
-        _game_rows(raw, block_width, carry), [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT),
+        raw if BLOCK in raw.columns else game_rows(raw, block_width), [PLAYER], ORDER, reset=is_kind(RESTART), terminal=is_kind(TOP_OUT),
         units=session_units(), block_width=block_width, with_score=with_score,
     )
     return s.where(F.col("is_live")) if live_only else s
@@ -165,7 +164,7 @@ FROM ({_SCORED_SQL}) GROUP BY 1, 2
 def tiered_accrual(spark: SparkSession, root: str, block_width: int = DEFAULT_BLOCK_WIDTH) -> DataFrame:
     """Running units, tier, points and score over each player's whole log (no games)."""
     # The whole log is one game per player: nothing resets and nothing ends it.
-    t = scored_sessions(_game_rows(events(spark, root), block_width), [PLAYER], ORDER, reset=F.lit(False),
+    t = scored_sessions(game_rows(events(spark, root), block_width), [PLAYER], ORDER, reset=F.lit(False),
                         terminal=F.lit(False), units=F.col("lines_cleared"), block_width=block_width)
     return t.select("event_id", PLAYER, ORDER, "units", "total_units", "tier", "points", "score", "interval_ms")
 

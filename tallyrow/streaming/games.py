@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyrow.operators.events import session_summary
-from tallyrow.plans.games import GAME_COLUMNS, ORDER, PLAYER, SESSION_SCORED_EVENTS_SQL, SESSION_SUMMARY_SQL, TOP_OUT, is_kind, scored_of
+from tallyrow.operators.ordered import BLOCK, block_of
+from tallyrow.plans.games import GAME_COLUMNS, ORDER, PLAYER, SESSION_SCORED_EVENTS_SQL, SESSION_SUMMARY_SQL, TOP_OUT, game_rows, is_kind, scored_of
 from tallyrow.session import exists, run_folder
 from tallyrow.sources.tables import read_stream
 from tallyrow.streaming.runner import run_available
@@ -84,9 +85,12 @@ def run_games(spark: SparkSession, root: str, base: str, build: Callable[[DataFr
         needed = F.lit(False)
         for row in first_blocks:
             needed = needed | ((F.col("bucket") == row["bucket"]) & (F.col("block") >= row["block"]))
-        # the table of players is the small side at any size, so the events need no sort
-        history = events.where(needed).join(restarts.hint("shuffle_hash"), PLAYER).where(F.col(ORDER) >= F.col("restarted_at"))
-        scored = scored_of(history, carry=["first_no"])
+        history = events.where(needed)
+        # One row per player and block, the small side at any size. The events are dealt that way for scoring
+        # anyway, so no task gets all events of a busy player, and none are sorted or shuffled for this join.
+        places = history.select(PLAYER, block_of(ORDER)).distinct().join(restarts.hint("shuffle_hash"), PLAYER)
+        again = game_rows(history).join(places.hint("shuffle_hash"), [PLAYER, BLOCK]).where(F.col(ORDER) >= F.col("restarted_at"))
+        scored = scored_of(again.drop("restarted_at"))
         # the first game read again opens with a restart unless it is game 0
         scored = scored.withColumn("session_no", F.col("session_no") + F.greatest(F.col("first_no") - 1, F.lit(0)))
         build(scored).write.mode("overwrite").parquet(f"{results}/batch={batch_id}")

@@ -1,6 +1,7 @@
 """Streams fed file by file, out of order, with a replayed file and a restart, equal the batch jobs."""
 
 import os
+import re
 import shutil
 import tempfile
 import time
@@ -125,6 +126,8 @@ def test_game_streams_never_sort_events_by_player(spark, tmp_path):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
     for plan in plans:
         assert "ShuffledHashJoin [player_id" in plan
+    # events meet that table per block of a player's log, so a busy player's events spread over tasks
+    assert re.search(r"ShuffledHashJoin \[player_id#\d+L, _block#\d+L\]", plans[0])
     assert "SortMergeJoin" not in plans[-1]
 
 
