@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyrow.operators.ordered import DEFAULT_BLOCK_WIDTH, cluster_blocks, tasks_for
+from tallyrow.operators.ordered import BLOCK, DEFAULT_BLOCK_WIDTH, block_of, cluster_blocks, tasks_for
 from tallyrow.operators.sessions import scored_sessions
 from tallyrow.plans.common import written
 from tallyrow.plans.games import _BASE_SQL, _SCORED_SQL, ORDER, PLAYER, RESTART, TOP_OUT, events, is_kind, session_units
@@ -41,12 +41,15 @@ def score_integrity_batch(spark: SparkSession, root: str, out: str | None = None
     live = written(spark, live, f"{base}/scored_events")
     found = written(spark, live.where("impossible").drop("impossible"), f"{base}/impossible_events")
 
-    # Only affected games are scored again, each as a log of its own.
+    # Only affected games are scored again, each as a log of its own. Events are dealt by game and block
+    # first and picked by both, so that even a very long game spreads over many tasks.
     game = [PLAYER, "game"]
     affected = found.select(PLAYER, F.col("session_no").alias("game")).distinct()
-    again = live.select(PLAYER, F.col("session_no").alias("game"), ORDER, "impossible", F.col("units").alias("logged_units"),
-                        F.col("points").alias("logged_points")).join(affected, game, "left_semi")
-    clean = scored_sessions(cluster_blocks(again, game, ORDER, block_width, tasks=tasks_for(live)), game, ORDER, reset=F.lit(False), terminal=F.lit(False),
+    rows = live.select(PLAYER, F.col("session_no").alias("game"), ORDER, "impossible", F.col("units").alias("logged_units"),
+                       F.col("points").alias("logged_points"))
+    places = rows.select(*game, block_of(ORDER, block_width)).distinct().join(affected, game, "left_semi")
+    again = cluster_blocks(rows, game, ORDER, block_width, tasks=tasks_for(live)).join(places.hint("shuffle_hash"), [*game, BLOCK], "left_semi")
+    clean = scored_sessions(again, game, ORDER, reset=F.lit(False), terminal=F.lit(False),
                             units=F.when(F.col("impossible"), 0).otherwise(F.col("logged_units")),
                             block_width=block_width, with_score=False)
     return clean.groupBy(PLAYER, F.col("game").alias("session_no")).agg(
